@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators.grid import processed_series, regional_weather, upsample_half_hourly
-from gridcast.session import prepare_session, read_table
+from gridcast.session import layer, prepare_session, read_table
 from gridcast.sources.holidays import holiday_calendar
 from gridcast.sources.readings import clean_readings, parsed_readings
 from gridcast.sources.weather import station_hours
@@ -23,6 +23,10 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def layer(self, name: str, build) -> DataFrame:
+        """A derived table written once per run to the shared folder and read back."""
+        return layer(self.spark, self.folder, name, build)
+
     @cached_property
     def feeders(self) -> DataFrame:
         return self.raw("feeders")
@@ -33,24 +37,24 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_readings(self.raw("demand_readings"))
+        return self.layer("clean", lambda: clean_readings(self.raw("demand_readings")))
 
     @cached_property
     def station_weather(self) -> DataFrame:
-        return station_hours(self.raw("weather_payloads"))
+        return self.layer("station_weather", lambda: station_hours(self.raw("weather_payloads")))
 
     @cached_property
     def zone_weather_hourly(self) -> DataFrame:
-        return regional_weather(self.station_weather, self.feeders)
+        return self.layer("zone_weather_hourly", lambda: regional_weather(self.station_weather, self.feeders))
 
     @cached_property
     def zone_weather(self) -> DataFrame:
-        return upsample_half_hourly(self.zone_weather_hourly)
+        return self.layer("zone_weather", lambda: upsample_half_hourly(self.zone_weather_hourly))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return holiday_calendar(self.raw("holiday_feed"))
+        return self.layer("calendar", lambda: holiday_calendar(self.raw("holiday_feed")))
 
     @cached_property
     def processed(self) -> DataFrame:
-        return processed_series(self.clean, self.zone_weather, self.calendar, self.feeders)
+        return self.layer("processed", lambda: processed_series(self.clean, self.zone_weather, self.calendar, self.feeders))

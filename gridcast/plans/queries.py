@@ -218,7 +218,7 @@ def exogenous_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(inp: Inputs) -> DataFrame:
-    return ft.feature_table(inp.processed)
+    return inp.layer("features", lambda: ft.feature_table(inp.processed))
 
 
 FEATURE_TABLE_COLUMNS = ["feeder_id", "timestamp_utc", "nd_mw", "demand_lag_1", "demand_lag_48",
@@ -341,7 +341,8 @@ def horizon_targets(spark: SparkSession, folder: str) -> DataFrame:
 # --- baselines and backtests -----------------------------------------------------------------
 
 def _forecasts(inp: Inputs) -> DataFrame:
-    return bl.baseline_predictions(_series(inp), _daily_origins(inp))
+    return inp.layer("baseline_forecasts",
+                     lambda: bl.baseline_predictions(_series(inp), _daily_origins(inp)))
 
 
 def last_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +362,7 @@ def seasonal_average_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backtest(inp: Inputs) -> DataFrame:
-    return bl.backtest(_series(inp), _daily_origins(inp))
+    return inp.layer("backtest", lambda: bl.backtest(_series(inp), _daily_origins(inp)))
 
 
 def backtest_baselines(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,14 +431,14 @@ def error_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
 # --- issued forecasts, intervals, stores ------------------------------------------------------
 
 def _scored_issued(inp: Inputs) -> DataFrame:
-    return scored_issued(inp.raw("issued_forecasts"), inp.processed)
+    return inp.layer("scored_issued", lambda: scored_issued(inp.raw("issued_forecasts"), inp.processed))
 
 
 def _radii(inp: Inputs) -> DataFrame:
     cal = _scored_issued(inp).filter(F.col("forecast_created_at") < F.lit(CALIBRATION_END).cast("timestamp"))
     res = cal.select("model_name", "horizon_step",
                      F.abs(F.col("y_true") - F.col("point_forecast_mw")).alias("abs_residual"))
-    return conformal_radii(res)
+    return inp.layer("radii", lambda: conformal_radii(res))
 
 
 def calibrate_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,8 +466,9 @@ SCORE_METRICS = ("mae", "rmse", "bias", "wape", "mape")
 
 def _scores(inp: Inputs) -> DataFrame:
     s = _scored_issued(inp).withColumnRenamed("point_forecast_mw", "y_pred")
-    return metrics_of(s, ["model_name", "model_version"], metrics=SCORE_METRICS).select(
-        "model_name", "model_version", *SCORE_METRICS, "peak_mae", "n")
+    return inp.layer("issued_scores", lambda: metrics_of(
+        s, ["model_name", "model_version"], metrics=SCORE_METRICS).select(
+        "model_name", "model_version", *SCORE_METRICS, "peak_mae", "n"))
 
 
 def score_issued_forecasts(spark: SparkSession, folder: str) -> DataFrame:

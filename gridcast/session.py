@@ -1,8 +1,11 @@
-"""Session settings every job relies on."""
+"""Session settings every job relies on, and the shared folder for written layers."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_ZONE = "Europe/London"
 
@@ -26,6 +29,38 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder. Only when the session names none (a local
+    session, as in tests) is a fresh folder made and set as the checkpoint folder."""
+    found = checkpoint_dir(spark)
+    if found:
+        return found.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one landed Parquet table `name` from `folder`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+# Written layers of this process, by (application, scope, name).
+_LAYERS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def layer(spark: SparkSession, scope: str, name: str, build) -> DataFrame:
+    """The layer `name` of `scope`, written once per application as Parquet in the shared
+    folder and read back.
+
+    Later plans start from the written files, so their lineage stays short, a lost
+    executor recomputes nothing upstream of the layer, and every job of the run
+    shares one computation of it.
+    """
+    app = spark.sparkContext.applicationId
+    key = (app, scope, name)
+    if key not in _LAYERS:
+        tag = hashlib.sha1(f"{app}|{scope}".encode()).hexdigest()[:16]
+        path = f"{shared_dir(spark)}/gridcast-layers/{tag}/{name}"
+        build().write.mode("overwrite").parquet(path)
+        _LAYERS[key] = spark.read.parquet(path)
+    return _LAYERS[key]
