@@ -611,3 +611,35 @@ def clock_change_days(spark: SparkSession, folder: str) -> DataFrame:
                          .alias("_d"))
     return (p.join(around, ["feeder_id", "_d"])
             .select("feeder_id", "change_date", "timestamp_utc", "nd_mw", "n_day_rows"))
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession) -> str:
+    import uuid
+    from gridcast.session import shared_dir
+    return f"{shared_dir(spark)}/gridcast-stream/{uuid.uuid4().hex}"
+
+
+def _landed_readings_stream(inp: Inputs):
+    from gridcast.streaming.readings import readings_stream
+    path = f"{inp.folder.rstrip('/')}/demand_readings.parque[t]"
+    return readings_stream(inp.spark, path, inp.raw("demand_readings").schema)
+
+
+def stream_demand_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental ingest of the landed readings; the clean table once the stream caught up."""
+    from gridcast.streaming.readings import clean_table, run_ingest
+    inp = Inputs(spark, folder)
+    root = _stream_root(inp.spark)
+    run_ingest(_landed_readings_stream(inp), root)
+    return clean_table(inp.spark, root)
+
+
+def stream_forecast_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Readiness at the issue origin, kept current batch by batch while readings stream in."""
+    from gridcast.streaming.readings import current_readiness, run_ingest
+    inp = Inputs(spark, folder)
+    root = _stream_root(inp.spark)
+    run_ingest(_landed_readings_stream(inp), root, readiness_origin=ISSUE_ORIGIN)
+    return current_readiness(inp.spark, root, inp.feeders, ISSUE_ORIGIN)
