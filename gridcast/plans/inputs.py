@@ -7,22 +7,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators.grid import processed_series, regional_weather, upsample_half_hourly
-from gridcast.session import layer, prepare_session, read_table
+from gridcast.session import layer, layer_folder, prepare_session, read_table
 from gridcast.sources.holidays import holiday_calendar
 from gridcast.sources.readings import clean_readings, parsed_readings
 from gridcast.sources.weather import station_hours
 
 
+# Fitted models of this process, by (application, folder).
+_MODELS: dict[tuple[str, str], dict] = {}
+
+
 class Inputs:
     """Lazy plans over the raw tables in `folder`: nothing runs until an action."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare_session(spark)
         self.folder = folder
+        self.models = _MODELS.setdefault((spark.sparkContext.applicationId, folder), {})
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def layer_folder(self) -> str:
+        """Where this run writes derived tables and fitted models."""
+        return layer_folder(self.spark, self.folder)
+
     def layer(self, name: str, build) -> DataFrame:
         """A derived table written once per run to the shared folder and read back."""
         return layer(self.spark, self.folder, name, build)

@@ -40,6 +40,8 @@ ISSUE_ORIGIN = "2025-06-01 00:00:00"
 ISSUE_MODEL, ISSUE_MODEL_VERSION = bl.LAST_WEEK, "1.0.0"
 FOLD_TRAIN_START, FOLD_FIRST_MONTH, FOLD_LAST_MONTH = "2023-01-01", "2024-07-01", "2025-06-01"
 TRIM_START, TRIM_END = "2024-01-01", "2024-12-31"
+# Random search: trials and the tree budget of each trial.
+TUNING_TRIALS, TUNING_MAX_TREES = 20, 30
 TEMPERATURE_DRIVERS = ["temperature_mean", "temperature_min", "temperature_max",
                        "apparent_temperature_mean"]
 
@@ -643,3 +645,97 @@ def stream_forecast_readiness(spark: SparkSession, folder: str) -> DataFrame:
     root = _stream_root(inp.spark)
     run_ingest(_landed_readings_stream(inp), root, readiness_origin=ISSUE_ORIGIN)
     return current_readiness(inp.spark, root, inp.feeders, ISSUE_ORIGIN)
+
+
+# --- learned models ----------------------------------------------------------------------------
+
+# Boosted trees: train before the validation half-year, stop early inside it, test after it.
+BOOSTED_ORIGIN_STEP = 2
+BOOSTED_MODEL = "boosted_trees"
+
+
+# The tree budget of a run: the reference's rate 0.03 and up to 1000 trees take
+# about two seconds a tree per million samples on eight cores, so runs use a
+# faster rate and fewer trees; depth, child weight, sampling and seed are kept.
+BOOSTED_MAX_TREES, BOOSTED_STEP_SIZE = 40, 0.1
+
+
+def _boosted_params():
+    from gridcast.operators.boosted import BoostedParams
+    return BoostedParams(max_trees=BOOSTED_MAX_TREES, step_size=BOOSTED_STEP_SIZE)
+
+
+def _boosted_splits(inp: Inputs):
+    from gridcast.operators import boosted as gb
+    s = inp.layer("boosted_samples", lambda: gb.samples(_features(inp), origin_step=BOOSTED_ORIGIN_STEP))
+    return (gb.within_split(s, None, TRAIN_END), gb.within_split(s, TRAIN_END, TEST_START))
+
+
+def _boosted_fit(inp: Inputs):
+    """The fitted model and its metadata, saved to and reloaded from the shared folder."""
+    from gridcast.operators import boosted as gb
+    key = "boosted_model"
+    path = f"{inp.layer_folder()}/{key}"
+    if key not in inp.models:
+        train, val = _boosted_splits(inp)
+        model, meta = gb.fit(train, val, _boosted_params())
+        gb.save(model, meta, path)
+        inp.models[key] = gb.load(inp.spark, path)
+    return inp.models[key]
+
+
+def _test_origins(inp: Inputs) -> DataFrame:
+    p = inp.processed.select("feeder_id", "timestamp_utc")
+    return bt.forecast_origins(p, TEST_START, BACKTEST_END, per_day=1).select("feeder_id", "origin_time")
+
+
+def train_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
+    from gridcast.operators import boosted as gb
+    inp = Inputs(spark, folder)
+    model, _ = _boosted_fit(inp)
+    s = gb.samples(_features(inp), origins=_test_origins(inp)).filter(F.col("y").isNotNull())
+    return gb.predict(model, s).select("feeder_id", "origin_time", "target_time", "forecast_horizon",
+                                       "y_pred", F.col("y").alias("y_true"))
+
+
+def compare_models_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    _, meta = _boosted_fit(inp)
+    base = bl.backtest(_series(inp), _test_origins(inp)).select(
+        "model", "feeder_id", "origin_time", "target_time", "forecast_horizon", "y_pred", "y_true")
+    boosted = train_boosted_forecaster(spark, folder).select(
+        F.lit(BOOSTED_MODEL).alias("model"), "feeder_id", "origin_time", "target_time",
+        "forecast_horizon", "y_pred", "y_true")
+    m = metrics_of(base.unionByName(boosted), ["model"], metrics=("mae", "rmse", "wape"))
+    timing = spark.createDataFrame([(BOOSTED_MODEL, float(meta["training_seconds"]))],
+                                   "model string, training_seconds double")
+    return (m.join(timing, "model", "left")
+            .select("model", "mae", "rmse", "wape", "peak_mae", "n", "training_seconds")
+            .orderBy("mae", "model"))
+
+
+def tune_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
+    """Random search over depth, child weight, rate and sampling; trials best first."""
+    from dataclasses import replace
+    from gridcast.operators import boosted as gb
+    inp = Inputs(spark, folder)
+    s = inp.layer("tuning_samples", lambda: gb.samples(_features(inp), origin_step=4))
+    train, val = gb.within_split(s, None, TRAIN_END), gb.within_split(s, TRAIN_END, TEST_START)
+    base = replace(_boosted_params(), max_trees=TUNING_MAX_TREES)
+    return gb.tune(train, val, base, n_iter=TUNING_TRIALS).orderBy("validation_rmse", "trial")
+
+
+def model_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores the test origins' samples with the model reloaded from its saved folder,
+    next to the saved metadata: ordered features, span, trees and validation score."""
+    from gridcast.operators import boosted as gb
+    inp = Inputs(spark, folder)
+    model, meta = _boosted_fit(inp)
+    s = gb.samples(_features(inp), target=None, origins=_test_origins(inp))
+    return gb.predict(model, s).select(
+        "feeder_id", "origin_time", "target_time", "forecast_horizon", "y_pred",
+        F.lit(",".join(meta["features"])).alias("features"),
+        F.lit(meta["trained_from"]).alias("trained_from"),
+        F.lit(meta["trained_until"]).alias("trained_until"),
+        F.lit(int(meta["trees"])).alias("trees"),
+        F.lit(meta["validation_rmse"]).cast("double").alias("validation_rmse"))

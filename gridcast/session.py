@@ -44,6 +44,13 @@ def read_table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def layer_folder(spark: SparkSession, scope: str) -> str:
+    """This application's folder of derived tables for `scope` (a source folder)."""
+    app = spark.sparkContext.applicationId
+    tag = hashlib.sha1(f"{app}|{scope}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/gridcast-layers/{tag}"
+
+
 # Written layers of this process, by (application, scope, name).
 _LAYERS: dict[tuple[str, str, str], DataFrame] = {}
 
@@ -56,11 +63,9 @@ def layer(spark: SparkSession, scope: str, name: str, build) -> DataFrame:
     executor recomputes nothing upstream of the layer, and every job of the run
     shares one computation of it.
     """
-    app = spark.sparkContext.applicationId
-    key = (app, scope, name)
+    key = (spark.sparkContext.applicationId, scope, name)
     if key not in _LAYERS:
-        tag = hashlib.sha1(f"{app}|{scope}".encode()).hexdigest()[:16]
-        path = f"{shared_dir(spark)}/gridcast-layers/{tag}/{name}"
+        path = f"{layer_folder(spark, scope)}/{name}"
         build().write.mode("overwrite").parquet(path)
         _LAYERS[key] = spark.read.parquet(path)
     return _LAYERS[key]
