@@ -739,3 +739,33 @@ def model_artifacts(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(meta["trained_until"]).alias("trained_until"),
         F.lit(int(meta["trees"])).alias("trees"),
         F.lit(meta["validation_rmse"]).cast("double").alias("validation_rmse"))
+
+
+# --- per-feeder statistical models --------------------------------------------------------------
+
+ARIMA_WINDOW_DAYS, ARIMA_HORIZON_HOURS = 90, 48
+ARIMA_EXOG = ["temperature_mean", "is_bank_holiday", "is_weekend",
+              *[f"weekly_{f}_{j}" for j in (1, 2, 3) for f in ("sin", "cos")],
+              *[f"annual_{f}_{j}" for j in (1, 2) for f in ("sin", "cos")]]
+
+
+def _arima_windows(inp: Inputs) -> DataFrame:
+    from gridcast.operators import arima
+    design = ft.fourier_features(_hourly(inp.processed), time_col="hour_utc", step_seconds=3600,
+                                 spec=ft.HOURLY_FOURIER)
+    return arima.windows(design.select("feeder_id", "hour_utc", "nd_mw", *ARIMA_EXOG),
+                         ARIMA_WINDOW_DAYS, ARIMA_HORIZON_HOURS)
+
+
+def seasonal_arima_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feeder, regression on the hourly design with (2,0,2)x(1,0,1,24) errors over the
+    90 days before its last two days: coefficients, innovation variance, AIC, BIC."""
+    from gridcast.operators import arima
+    return arima.fit_models(_arima_windows(Inputs(spark, folder)), ARIMA_EXOG)
+
+
+def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The next 48 hours after each feeder's fitting window, with 80% and 95% bands and
+    the actual load for scoring."""
+    from gridcast.operators import arima
+    return arima.forecast_models(_arima_windows(Inputs(spark, folder)), ARIMA_EXOG)

@@ -18,9 +18,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     session zone, so it must be UTC before any plan is built.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package()
     return spark
 
 
+def ship_package() -> None:
+    """Send this package's code with the Python functions that grouped pandas tasks run,
+    so workers need not have it installed."""
+    import gridcast
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(gridcast)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
