@@ -769,3 +769,37 @@ def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     the actual load for scoring."""
     from gridcast.operators import arima
     return arima.forecast_models(_arima_windows(Inputs(spark, folder)), ARIMA_EXOG)
+
+
+# Training windows start every 4 hours; the window table multiplies rows by 432.
+SEQUENCE_TRAIN_STRIDE = 8
+
+
+def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """96-step forecasts from each daily test origin by the ridge sequence model trained on
+    windows that end before the validation half-year, with the actual load."""
+    from gridcast.operators import sequence as sq
+    inp = Inputs(spark, folder)
+    z, stats = sq.scaled_filled(_series(inp), TRAIN_END)
+    w = inp.layer("sequence_windows", lambda: sq.windows(z))
+    train_end = F.lit(TRAIN_END).cast("timestamp")
+    last_output = F.timestamp_seconds(F.unix_seconds("origin_time") + (sq.OUTPUT_LEN - 1) * 1800)
+    train = sq.on_slot_stride(w.filter(last_output < train_end), "window_start", SEQUENCE_TRAIN_STRIDE)
+    coef = sq.fit(train)
+    test = w.filter((F.col("origin_time") >= F.lit(TEST_START).cast("timestamp"))
+                    & (F.hour("origin_time") == 0) & (F.minute("origin_time") == 0))
+    p = sq.predict(test, coef).join(stats, "feeder_id")
+    p = p.select("feeder_id", "origin_time", "step",
+                 F.timestamp_seconds(F.unix_seconds("origin_time") + (F.col("step") - 1) * 1800)
+                 .alias("target_time"),
+                 (F.col("z_pred") * F.col("nd_mw_s") + F.col("nd_mw_m")).alias("y_pred"))
+    actual = _series(inp).select("feeder_id", F.col("timestamp_utc").alias("target_time"),
+                                 F.col("nd_mw").alias("y_true"))
+    return p.join(actual, ["feeder_id", "target_time"], "left").select(
+        "feeder_id", "origin_time", "step", "target_time", "y_pred", "y_true")
+
+
+def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust STL with a daily period over each feeder's last 60 interpolated days."""
+    from gridcast.operators.decompose import decompose
+    return decompose(_series(Inputs(spark, folder)), days=60)
