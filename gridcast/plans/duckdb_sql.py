@@ -165,6 +165,150 @@ GROUP BY ALL
 HAVING count(*) > 1
 """
 
+
+_WEATHER = ["temperature_mean", "temperature_min", "temperature_max", "temperature_std",
+            "apparent_temperature_mean", "wind_speed_mean", "precipitation_total", "cloud_cover_mean"]
+_LINEAR = [c for c in _WEATHER if c != "precipitation_total"]
+
+
+def _interpolated(c: str) -> str:
+    prev_t = f"last_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER asc_w"
+    prev_v = f"last_value({c} IGNORE NULLS) OVER asc_w"
+    next_t = f"last_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER desc_w"
+    next_v = f"last_value({c} IGNORE NULLS) OVER desc_w"
+    return (f"coalesce({c}, CASE WHEN {prev_t} IS NOT NULL AND {next_t} IS NOT NULL THEN "
+            f"{prev_v} + ({next_v} - {prev_v}) * (t - {prev_t}) / ({next_t} - {prev_t}) END, "
+            f"{prev_v}, {next_v}) AS {c}")
+
+
+ZONE_WEATHER_HALF_HOURLY = f"""
+SELECT zone, timestamp_utc, {", ".join(_WEATHER)}
+FROM (
+  SELECT g.zone, g.timestamp_utc, epoch(g.timestamp_utc) AS t,
+         {", ".join(_interpolated(c) for c in _LINEAR)},
+         coalesce(w.precipitation_total,
+                  last_value(w.precipitation_total IGNORE NULLS) OVER asc_w,
+                  last_value(w.precipitation_total IGNORE NULLS) OVER desc_w) AS precipitation_total
+  FROM (SELECT zone, unnest(generate_series(min(timestamp_utc), max(timestamp_utc),
+                                            INTERVAL 30 MINUTE)) AS timestamp_utc
+        FROM ({ZONE_WEATHER_HOURLY}) GROUP BY zone) g
+  LEFT JOIN ({ZONE_WEATHER_HOURLY}) w USING (zone, timestamp_utc)
+  WINDOW asc_w AS (PARTITION BY g.zone ORDER BY g.timestamp_utc
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         desc_w AS (PARTITION BY g.zone ORDER BY g.timestamp_utc DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+_FLAGGED = [c for c in _WEATHER if c != "temperature_std"]
+
+PROCESSED_SERIES = f"""
+WITH clean AS ({CLEAN_READINGS}),
+grid AS ({READINGS_GRID}),
+at_instant AS (SELECT feeder_id, timestamp_utc, arg_min(nd_mw, settlement_date) AS nd_mw
+               FROM clean GROUP BY ALL),
+holidays AS (SELECT date FROM ({HOLIDAY_CALENDAR})
+             WHERE is_england_wales_holiday = 1 OR is_scotland_holiday = 1),
+base AS (
+  SELECT g.feeder_id, g.timestamp_utc,
+         timezone('Europe/London', timezone('UTC', g.timestamp_utc)) AS timestamp_local,
+         a.nd_mw, {", ".join("w." + c for c in _FLAGGED)}
+  FROM grid g
+  LEFT JOIN at_instant a USING (feeder_id, timestamp_utc)
+  LEFT JOIN feeders f USING (feeder_id)
+  LEFT JOIN ({ZONE_WEATHER_HALF_HOURLY}) w ON w.zone = f.zone AND w.timestamp_utc = g.timestamp_utc)
+SELECT feeder_id, timestamp_utc, timestamp_local,
+       CAST(timestamp_local AS DATE) AS settlement_date,
+       CAST(round_even((epoch(timestamp_utc)
+             - epoch(timezone('Europe/London', CAST(CAST(timestamp_local AS DATE) AS TIMESTAMP)))) / 1800, 0)
+            + 1 AS INTEGER) AS settlement_period,
+       nd_mw, {", ".join(_FLAGGED)},
+       CASE WHEN isodow(timestamp_local) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN h.date IS NOT NULL THEN 1 ELSE 0 END AS is_bank_holiday,
+       CASE WHEN nd_mw IS NULL THEN 1 ELSE 0 END AS nd_mw_is_missing,
+       CASE WHEN {" OR ".join(c + " IS NULL" for c in _FLAGGED)} THEN 1 ELSE 0 END AS weather_is_missing
+FROM base LEFT JOIN holidays h ON h.date = CAST(timestamp_local AS DATE)
+"""
+
+BASELINE_BACKTEST = f"""
+WITH s AS (SELECT feeder_id, timestamp_utc, nd_mw FROM ({PROCESSED_SERIES})),
+running AS (
+  SELECT feeder_id, timestamp_utc,
+         count(nd_mw) OVER w AS n_hist,
+         last_value(CASE WHEN nd_mw IS NOT NULL THEN timestamp_utc END IGNORE NULLS) OVER w AS anchor_time,
+         last_value(nd_mw IGNORE NULLS) OVER w AS anchor_value
+  FROM s
+  WINDOW w AS (PARTITION BY feeder_id ORDER BY timestamp_utc
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+origins AS (
+  SELECT r.* FROM running r
+  WHERE hour(timestamp_utc) = 0 AND minute(timestamp_utc) = 0
+    AND timestamp_utc >= TIMESTAMP '2024-07-01' AND timestamp_utc < TIMESTAMP '2025-07-01'
+    AND n_hist >= 336 AND anchor_time IS NOT NULL),
+targets AS (
+  SELECT o.feeder_id, o.timestamp_utc AS origin_time, o.anchor_value, h,
+         o.anchor_time + h * INTERVAL 30 MINUTE AS target_time
+  FROM origins o, generate_series(1, 96) AS g(h)),
+preds AS (
+  SELECT t.feeder_id, t.origin_time, t.target_time,
+         CAST((epoch(t.target_time) - epoch(t.origin_time)) / 1800 AS INTEGER) AS forecast_horizon,
+         t.anchor_value AS last_value_pred,
+         d.nd_mw AS yesterday_pred, w1.nd_mw AS last_week_pred,
+         (SELECT avg(x.nd_mw) FROM s x WHERE x.feeder_id = t.feeder_id
+            AND x.timestamp_utc IN (t.target_time - INTERVAL 7 DAY, t.target_time - INTERVAL 14 DAY,
+                                    t.target_time - INTERVAL 21 DAY, t.target_time - INTERVAL 28 DAY))
+           AS recent_pred,
+         y.nd_mw AS y_true
+  FROM targets t
+  LEFT JOIN s d ON d.feeder_id = t.feeder_id
+       AND d.timestamp_utc = t.target_time - CAST(ceil(t.h / 48.0) AS INTEGER) * INTERVAL 1 DAY
+  LEFT JOIN s w1 ON w1.feeder_id = t.feeder_id AND w1.timestamp_utc = t.target_time - INTERVAL 7 DAY
+  LEFT JOIN s y ON y.feeder_id = t.feeder_id AND y.timestamp_utc = t.target_time)
+SELECT model, feeder_id, origin_time, target_time, forecast_horizon, y_pred, y_true
+FROM (
+  SELECT 'baseline_last_value' AS model, *, last_value_pred AS y_pred FROM preds
+  UNION ALL SELECT 'baseline_yesterday', *, yesterday_pred FROM preds
+  UNION ALL SELECT 'baseline_last_week', *, last_week_pred FROM preds
+  UNION ALL SELECT 'baseline_recent_4wk_avg', *, recent_pred FROM preds)
+WHERE y_pred IS NOT NULL AND y_true IS NOT NULL
+"""
+
+ISSUED_SCORED = f"""
+SELECT u.*, p.nd_mw AS y_true
+FROM ({ISSUED_UNIQUE}) u
+JOIN ({PROCESSED_SERIES}) p ON p.feeder_id = u.feeder_id AND p.timestamp_utc = u.forecast_for
+WHERE p.nd_mw IS NOT NULL AND u.point_forecast_mw IS NOT NULL
+"""
+
+ISSUED_SCORES = f"""
+WITH s AS ({ISSUED_SCORED}),
+q AS (SELECT model_name, model_version, quantile_cont(y_true, 0.9) AS thr FROM s GROUP BY ALL)
+SELECT model_name, model_version,
+       avg(abs(y_true - point_forecast_mw)) AS mae,
+       sqrt(avg((y_true - point_forecast_mw) ^ 2)) AS rmse,
+       avg(point_forecast_mw - y_true) AS bias,
+       100 * sum(abs(y_true - point_forecast_mw)) / (sum(abs(y_true)) + 1e-9) AS wape,
+       100 * avg(CASE WHEN abs(y_true) > 1e-9 THEN abs((y_true - point_forecast_mw) / y_true) END) AS mape,
+       avg(CASE WHEN y_true >= thr THEN abs(y_true - point_forecast_mw) END) AS peak_mae,
+       count(*) AS n
+FROM s JOIN q USING (model_name, model_version)
+GROUP BY model_name, model_version
+"""
+
+BASELINE_POINT_METRICS = f"""
+WITH b AS ({BASELINE_BACKTEST}),
+q AS (SELECT model, quantile_cont(y_true, 0.9) AS thr FROM b GROUP BY model)
+SELECT model,
+       avg(abs(y_true - y_pred)) AS mae, sqrt(avg((y_true - y_pred) ^ 2)) AS rmse,
+       100 * avg(CASE WHEN abs(y_true) > 1e-9 THEN abs((y_true - y_pred) / y_true) END) AS mape,
+       100 * sum(abs(y_true - y_pred)) / (sum(abs(y_true)) + 1e-9) AS wape,
+       avg(y_pred - y_true) AS bias,
+       1 - sum((y_true - y_pred) ^ 2) / (var_pop(y_true) * count(*) + 1e-9) AS r2,
+       avg(CASE WHEN y_true >= thr THEN abs(y_true - y_pred) END) AS peak_mae,
+       count(*) AS n
+FROM b JOIN q USING (model)
+GROUP BY model
+"""
+
 # Restatements by job name.
 BY_JOB = {
     "ingest_demand_readings": CLEAN_READINGS,
@@ -176,4 +320,9 @@ BY_JOB = {
     "regional_weather": ZONE_WEATHER_HOURLY,
     "horizon_buckets": HORIZON_BUCKETS,
     "store_forecasts": FORECAST_KEY_CONFLICTS,
+    "upsample_weather": ZONE_WEATHER_HALF_HOURLY,
+    "prepare_processed_series": PROCESSED_SERIES,
+    "backtest_baselines": BASELINE_BACKTEST,
+    "point_metrics": BASELINE_POINT_METRICS,
+    "score_issued_forecasts": ISSUED_SCORES,
 }
