@@ -41,7 +41,7 @@ ISSUE_MODEL, ISSUE_MODEL_VERSION = bl.LAST_WEEK, "1.0.0"
 FOLD_TRAIN_START, FOLD_FIRST_MONTH, FOLD_LAST_MONTH = "2023-01-01", "2024-07-01", "2025-06-01"
 TRIM_START, TRIM_END = "2024-01-01", "2024-12-31"
 # Random search: trials and the tree budget of each trial.
-TUNING_TRIALS, TUNING_MAX_TREES = 20, 30
+TUNING_TRIALS, TUNING_MAX_TREES = 6, 20
 TEMPERATURE_DRIVERS = ["temperature_mean", "temperature_min", "temperature_max",
                        "apparent_temperature_mean"]
 

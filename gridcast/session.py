@@ -48,6 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder now and continue from the written copy."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one landed Parquet table `name` from `folder`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
