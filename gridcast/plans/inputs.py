@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators.grid import processed_series, regional_weather, upsample_half_hourly
-from gridcast.session import layer, layer_folder, prepare_session, read_table
+from gridcast.session import layer, layer_folder, prepare_session, read_table, written_layer
 from gridcast.sources.holidays import holiday_calendar
-from gridcast.sources.readings import clean_readings, parsed_readings
+from gridcast.sources.readings import ingest_readings, parsed_readings
 from gridcast.sources.weather import station_hours
 
 
@@ -46,7 +47,17 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.layer("clean", lambda: clean_readings(self.raw("demand_readings")))
+        """The clean settlement table, written partitioned by year with its quarantine
+        beside it; the ingest's row counts are kept in `ingest_report`."""
+        def write(path):
+            self.models["ingest_report"] = ingest_readings(self.raw("demand_readings"), path,
+                                                           f"{path}_quarantine")
+        return written_layer(self.spark, self.folder, "clean", write).drop("year")
+
+    @property
+    def ingest_report(self) -> dict:
+        self.clean
+        return self.models.get("ingest_report", {})
 
     @cached_property
     def station_weather(self) -> DataFrame:
@@ -66,4 +77,9 @@ class Inputs:
 
     @cached_property
     def processed(self) -> DataFrame:
-        return self.layer("processed", lambda: processed_series(self.clean, self.zone_weather, self.calendar, self.feeders))
+        """The processed table, written partitioned by UTC year and overwritten per run."""
+        def write(path):
+            p = processed_series(self.clean, self.zone_weather, self.calendar, self.feeders)
+            (p.withColumn("year", F.year("timestamp_utc"))
+             .write.mode("overwrite").partitionBy("year").parquet(path))
+        return written_layer(self.spark, self.folder, "processed", write).drop("year")

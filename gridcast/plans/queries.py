@@ -81,7 +81,11 @@ def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_observation_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return observation_counts(Inputs(spark, folder).processed)
+    """Writes the demand, weather and calendar tables (replacing earlier loads) and returns
+    the row count of each as read back by name."""
+    from gridcast.sources.stores import load_observation_tables as load
+    inp = Inputs(spark, folder)
+    return load(inp.processed, f"{inp.layer_folder()}/observation_tables")
 
 
 def clean_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,17 @@ def layer_folder(spark: SparkSession, scope: str) -> str:
 _LAYERS: dict[tuple[str, str, str], DataFrame] = {}
 
 
+def written_layer(spark: SparkSession, scope: str, name: str, write) -> DataFrame:
+    """Like `layer`, for tables a job writes itself: `write(path)` runs once per
+    application and the table is read back from `path`."""
+    key = (spark.sparkContext.applicationId, scope, name)
+    if key not in _LAYERS:
+        path = f"{layer_folder(spark, scope)}/{name}"
+        write(path)
+        _LAYERS[key] = spark.read.parquet(path)
+    return _LAYERS[key]
+
+
 def layer(spark: SparkSession, scope: str, name: str, build) -> DataFrame:
     """The layer `name` of `scope`, written once per application as Parquet in the shared
     folder and read back.

@@ -79,6 +79,8 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
     """Write the clean table partitioned by year and the quarantine; return row counts.
 
+    The clean table keeps `arrival_seq` for checks that need arrival order.
+
     Both outputs are overwritten, so a rerun replaces rather than duplicates.
     Counts come from observations on the writing jobs, not from extra scans.
     """
@@ -87,7 +89,7 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> di
     rejected_obs = Observation("readings_rejected")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
     parsed = parsed_readings(observed)
-    clean = (latest_revisions(parsed).select(*CLEAN_COLUMNS)
+    clean = (latest_revisions(parsed).select(*CLEAN_COLUMNS, "arrival_seq")
              .withColumn("year", F.year("settlement_date"))
              .observe(written_obs, F.count(F.lit(1)).alias("n")))
     clean.write.mode("overwrite").partitionBy("year").parquet(clean_path)

@@ -54,3 +54,21 @@ def test_latest_revision_wins_and_copies_collapse(spark):
     assert got == {(1, 1): 130.0, (1, 2): None, (2, 1): 50.0}
     reasons = sorted(r.reject_reason for r in rejected_readings(raw).collect())
     assert reasons == ["settlement_period_not_1_to_50", "unparseable_settlement_date"]
+
+
+def test_ingest_writes_partitioned_table_quarantine_and_counts(spark, scratch):
+    from gridcast.sources.readings import ingest_readings
+    raw = _raw(spark, [
+        (1, 10, "2024-01-01", "1", "100"),
+        (1, 10, "2024-01-01", "1", "100"),
+        (1, 30, "2024-01-01", "1", "130"),
+        (1, 40, "31-DEC-2023", "48", "90"),
+        (2, 7, "2024-01-01", "51", "70"),
+    ])
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    for _ in range(2):                                  # a rerun replaces, never duplicates
+        report = ingest_readings(raw, clean, quarantine)
+    assert report == {"rows_read": 5, "rows_rejected": 1, "rows_deduplicated": 2, "rows_written": 2}
+    back = spark.read.parquet(clean)
+    assert sorted(r.year for r in back.select("year").collect()) == [2023, 2024]
+    assert back.count() == 2 and spark.read.parquet(quarantine).count() == 1
