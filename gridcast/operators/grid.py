@@ -141,3 +141,12 @@ def processed_series(clean: DataFrame, zone_weather: DataFrame, calendar: DataFr
         F.coalesce(F.col("_is_holiday"), F.lit(0)).alias("is_bank_holiday"),
         F.col("nd_mw").isNull().cast("int").alias("nd_mw_is_missing"),
         weather_missing.cast("int").alias("weather_is_missing"))
+
+
+def processed_report(processed: DataFrame) -> DataFrame:
+    """Per feeder: grid rows, slots missing demand, slots missing weather, holiday slots."""
+    return processed.groupBy("feeder_id").agg(
+        F.count(F.lit(1)).alias("grid_rows"),
+        F.sum("nd_mw_is_missing").cast("long").alias("missing_demand"),
+        F.sum("weather_is_missing").cast("long").alias("missing_weather"),
+        F.sum("is_bank_holiday").cast("long").alias("holiday_slots"))

@@ -139,12 +139,17 @@ JOIN (SELECT DISTINCT zone, station_id FROM feeders) z USING (station_id)
 GROUP BY z.zone, s.timestamp_utc
 """
 
-ISSUED_UNIQUE = """
+# Issued forecasts with their instants as naive UTC values, whatever the session zone.
+_ISSUED = """(SELECT * REPLACE (timezone('UTC', forecast_created_at) AS forecast_created_at,
+                             timezone('UTC', forecast_for) AS forecast_for)
+           FROM issued_forecasts)"""
+
+ISSUED_UNIQUE = f"""
 SELECT feeder_id, model_name, model_version, forecast_created_at, forecast_for, horizon_step,
        any_value(point_forecast_mw) AS point_forecast_mw, any_value(lower_80_mw) AS lower_80_mw,
        any_value(upper_80_mw) AS upper_80_mw, any_value(lower_95_mw) AS lower_95_mw,
        any_value(upper_95_mw) AS upper_95_mw
-FROM (SELECT DISTINCT * FROM issued_forecasts)
+FROM (SELECT DISTINCT * FROM {_ISSUED})
 GROUP BY ALL
 HAVING count(*) = 1
 """
@@ -157,10 +162,10 @@ SELECT DISTINCT horizon_step,
 FROM issued_forecasts
 """
 
-FORECAST_KEY_CONFLICTS = """
+FORECAST_KEY_CONFLICTS = f"""
 SELECT feeder_id, forecast_created_at, forecast_for, model_name, model_version, horizon_step,
        count(*) AS n_copies
-FROM issued_forecasts
+FROM {_ISSUED}
 GROUP BY ALL
 HAVING count(*) > 1
 """

@@ -28,7 +28,7 @@ from gridcast.plans.inputs import Inputs
 from gridcast.sources.issued import (ISSUED_KEY, LEVEL_BANDS, QUANTILE_COLUMNS, scored_issued,
                                      unique_issued, with_actuals)
 from gridcast.sources.readings import CLEAN_COLUMNS
-from gridcast.sources.stores import forecast_conflicts, json_records, metrics_long, observation_counts
+from gridcast.sources.stores import json_records, metrics_long
 
 # Backtest origins run daily over the year before the data ends; the test half-year
 # starts in 2025; issuing happens at one fixed origin.
@@ -57,7 +57,13 @@ def ingest_demand_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_weather_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).station_weather
+    """The hourly station table (written once per run); rejected payloads are written
+    with their reason to a quarantine beside it."""
+    from gridcast.sources.weather import rejected_payloads
+    inp = Inputs(spark, folder)
+    rejected_payloads(inp.raw("weather_payloads")).write.mode("overwrite").parquet(
+        f"{inp.layer_folder()}/weather_quarantine")
+    return inp.station_weather
 
 
 def regional_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +78,28 @@ def ingest_holiday_feed(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).calendar
 
 
-def prepare_processed_series(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).processed
+def prepare_processed_series(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Validates the clean readings first (a failed check stops the run only when
+    `strict`), then writes the processed table by year and a per-feeder report of grid
+    rows, missing demand, missing weather and holiday slots."""
+    from gridcast.operators.grid import processed_report
+    inp = Inputs(spark, folder)
+    report = validation_report(inp.clean)
+    report.write.mode("overwrite").json(f"{inp.layer_folder()}/validation_report")
+    if strict and spark.read.json(f"{inp.layer_folder()}/validation_report").filter("NOT ok").limit(1).count():
+        raise ValueError("validation failed: see the validation report")
+    processed_report(inp.processed).write.mode("overwrite").parquet(f"{inp.layer_folder()}/processed_report")
+    return inp.processed
 
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return validation_report(Inputs(spark, folder).clean)
+    """Checks per feeder, written as a JSON report and returned."""
+    inp = Inputs(spark, folder)
+    path = f"{inp.layer_folder()}/validation_report"
+    validation_report(inp.clean).write.mode("overwrite").json(path)
+    return spark.read.schema(
+        "feeder_id bigint, check_name string, severity string, n_failing bigint, passed boolean, "
+        "ok boolean").json(path)
 
 
 def load_observation_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +246,13 @@ def exogenous_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(inp: Inputs) -> DataFrame:
-    return inp.layer("features", lambda: ft.feature_table(inp.processed))
+    """The feature table, written partitioned by UTC year and overwritten per run."""
+    from gridcast.session import written_layer
+
+    def write(path):
+        (ft.feature_table(inp.processed).withColumn("_year", F.year("timestamp_utc"))
+         .write.mode("overwrite").partitionBy("_year").parquet(path))
+    return written_layer(inp.spark, inp.folder, "features", write).drop("_year")
 
 
 FEATURE_TABLE_COLUMNS = ["feeder_id", "timestamp_utc", "nd_mw", "demand_lag_1", "demand_lag_48",
@@ -372,7 +400,15 @@ def _backtest(inp: Inputs) -> DataFrame:
 
 
 def backtest_baselines(spark: SparkSession, folder: str) -> DataFrame:
-    return _backtest(Inputs(spark, folder))
+    """The backtest table (written once per run), plus a written comparison per model:
+    mae, rmse, wape, peak_mae and n, best mae first."""
+    inp = Inputs(spark, folder)
+    b = _backtest(inp)
+    (metrics_of(b, ["model"], metrics=("mae", "rmse", "wape"))
+     .select("model", "mae", "rmse", "wape", "peak_mae", "n").orderBy("mae", "model")
+     .coalesce(1).write.mode("overwrite").option("header", True).csv(
+         f"{inp.layer_folder()}/baseline_comparison"))
+    return b
 
 
 def baseline_fold_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,12 +550,22 @@ def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Conflicting keys of a batch of all issued forecasts against an empty store."""
-    return forecast_conflicts(Inputs(spark, folder).raw("issued_forecasts"), None)
+    """Appends all issued forecasts as one batch to a fresh forecast store; any repeated
+    key refuses the whole batch, and the conflicting keys are returned."""
+    import uuid
+    from gridcast.sources.stores import store_forecasts as append_unique
+    inp = Inputs(spark, folder)
+    run = f"{inp.layer_folder()}/forecast_store_{uuid.uuid4().hex}"
+    return append_unique(inp.raw("issued_forecasts"), f"{run}/store", f"{run}/conflicts")
 
 
 def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics_long(_scores(Inputs(spark, folder)), SCORE_METRICS + ("peak_mae",), "issued")
+    """Long-form scores of the issued forecasts, appended to the run's metrics store."""
+    from gridcast.sources.stores import append_metrics
+    inp = Inputs(spark, folder)
+    rows = metrics_long(_scores(inp), SCORE_METRICS + ("peak_mae",), "issued")
+    append_metrics(rows, f"{inp.layer_folder()}/metrics_store")
+    return rows
 
 
 def forecast_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,12 +579,32 @@ def _issued_now(inp: Inputs) -> DataFrame:
     return issue(points, r, _radii(inp), ISSUE_MODEL, ISSUE_MODEL_VERSION, ISSUE_ORIGIN)
 
 
+# The issued seasonal model reads demand alone.
+ISSUE_MODEL_METADATA = {"features": ["nd_mw"], "target": "nd_mw"}
+
+
 def issue_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return _issued_now(Inputs(spark, folder)).select(*FORECAST_COLUMNS, "refusal")
+    """Checks the model against its inputs before any job (refusing the whole run on a
+    mismatch), issues forecasts and refusals, and appends the forecasts to the run's
+    forecast store, which refuses repeated keys."""
+    from gridcast.operators.issue import check_model_inputs
+    from gridcast.sources.stores import store_forecasts as append_unique
+    inp = Inputs(spark, folder)
+    check_model_inputs(inp.processed.columns, ISSUE_MODEL_METADATA, ISSUE_MODEL_METADATA["features"])
+    out = _issued_now(inp).select(*FORECAST_COLUMNS, "refusal")
+    store = f"{inp.layer_folder()}/forecast_store"
+    append_unique(out.filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS), f"{store}/store",
+                  f"{store}/conflicts")
+    return out
 
 
 def export_forecasts_json(spark: SparkSession, folder: str) -> DataFrame:
-    f = _issued_now(Inputs(spark, folder)).filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS)
+    """JSON records of the issued forecasts; also writes them as a JSON file set and as
+    one CSV with a header."""
+    from gridcast.sources.stores import export_forecasts
+    inp = Inputs(spark, folder)
+    f = _issued_now(inp).filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS)
+    export_forecasts(f, f"{inp.layer_folder()}/forecasts_json", f"{inp.layer_folder()}/forecasts_csv")
     return json_records(f, ["feeder_id", "horizon_step"])
 
 
