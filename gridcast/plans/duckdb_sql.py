@@ -314,6 +314,78 @@ FROM b JOIN q USING (model)
 GROUP BY model
 """
 
+
+_BUCKET = """CASE WHEN horizon_step BETWEEN 1 AND 12 THEN '1-12'
+                  WHEN horizon_step BETWEEN 13 AND 48 THEN '13-48'
+                  WHEN horizon_step BETWEEN 49 AND 96 THEN '49-96' ELSE 'other' END"""
+
+CONFORMAL_RADII = f"""
+WITH res AS (
+  SELECT model_name, {_BUCKET} AS bucket, abs(y_true - point_forecast_mw) AS r
+  FROM ({ISSUED_SCORED}) WHERE forecast_created_at < TIMESTAMP '2025-01-01'),
+both_ AS (SELECT model_name, bucket, r FROM res UNION ALL SELECT model_name, 'all', r FROM res),
+ranked AS (
+  SELECT model_name, bucket, r,
+         row_number() OVER (PARTITION BY model_name, bucket ORDER BY r) - 1 AS i,
+         count(*) OVER (PARTITION BY model_name, bucket) AS n
+  FROM both_),
+pos AS (
+  SELECT DISTINCT model_name, bucket, n, lv AS level,
+         (n - 1) * CASE WHEN bucket = 'all' THEN lv
+                        ELSE least(1.0, ceil((n + 1) * lv) / n) END AS p
+  FROM ranked, (VALUES (0.8), (0.95)) AS l(lv))
+SELECT pos.model_name, pos.bucket, pos.level,
+       max(CASE WHEN i = floor(p) THEN r END)
+         + (p - floor(p)) * (max(CASE WHEN i = ceil(p) THEN r END) - max(CASE WHEN i = floor(p) THEN r END))
+         AS radius,
+       pos.n
+FROM pos JOIN ranked USING (model_name, bucket)
+GROUP BY pos.model_name, pos.bucket, pos.level, pos.n, pos.p
+"""
+
+BASELINE_PEAK_MAE = f"""
+WITH b AS ({BASELINE_BACKTEST}),
+q AS (SELECT model, feeder_id, quantile_cont(y_true, 0.9) AS threshold FROM b GROUP BY ALL)
+SELECT model, feeder_id, any_value(threshold) AS threshold,
+       avg(CASE WHEN y_true >= threshold THEN abs(y_true - y_pred) END) AS peak_mae,
+       count_if(y_true >= threshold) AS n_peak
+FROM b JOIN q USING (model, feeder_id)
+GROUP BY model, feeder_id
+"""
+
+VALIDATION_REPORT = f"""
+WITH c AS (
+  SELECT r.*, p.arrival_seq FROM ({CLEAN_READINGS}) r
+  JOIN (SELECT feeder_id, settlement_date, settlement_period, max(arrival_seq) AS arrival_seq
+        FROM ({PARSED_READINGS}) GROUP BY ALL) p USING (feeder_id, settlement_date, settlement_period)),
+ordered AS (
+  SELECT feeder_id, count_if(timestamp_utc < prev) AS n
+  FROM (SELECT feeder_id, timestamp_utc,
+               lag(timestamp_utc) OVER (PARTITION BY feeder_id ORDER BY arrival_seq) AS prev FROM c)
+  GROUP BY feeder_id),
+dup AS (
+  SELECT feeder_id, sum(CASE WHEN k > 1 THEN k ELSE 0 END) AS n, count(*) AS distinct_ts,
+         min(timestamp_utc) AS lo, max(timestamp_utc) AS hi
+  FROM (SELECT feeder_id, timestamp_utc, count(*) AS k FROM c GROUP BY ALL) GROUP BY feeder_id),
+periods AS (SELECT feeder_id, sum(n_excess) AS n FROM ({PERIODS_PER_DAY}) GROUP BY feeder_id),
+vals AS (
+  SELECT feeder_id, count_if(nd_mw < 0) AS neg, count_if(nd_mw < 1000 OR nd_mw > 70000) AS env,
+         count_if(nd_mw IS NULL) AS nulls
+  FROM c GROUP BY feeder_id),
+checks AS (
+  SELECT o.feeder_id, 'timestamps_ordered' AS check_name, 'fail' AS severity, o.n AS n_failing FROM ordered o
+  UNION ALL SELECT feeder_id, 'no_negative_demand', 'fail', neg FROM vals
+  UNION ALL SELECT feeder_id, 'duplicate_timestamps', 'warn', n FROM dup
+  UNION ALL SELECT feeder_id, 'missing_timestamps', 'warn',
+                   CAST((epoch(hi) - epoch(lo)) / 1800 + 1 - distinct_ts AS BIGINT) FROM dup
+  UNION ALL SELECT feeder_id, 'settlement_periods_valid', 'fail', n FROM periods
+  UNION ALL SELECT feeder_id, 'units_consistent', 'warn', env FROM vals
+  UNION ALL SELECT feeder_id, 'null_demand', 'info', nulls FROM vals)
+SELECT feeder_id, check_name, severity, CAST(n_failing AS BIGINT) AS n_failing, n_failing = 0 AS passed,
+       bool_and(n_failing = 0 OR severity <> 'fail') OVER (PARTITION BY feeder_id) AS ok
+FROM checks
+"""
+
 # Restatements by job name.
 BY_JOB = {
     "ingest_demand_readings": CLEAN_READINGS,
@@ -330,4 +402,7 @@ BY_JOB = {
     "backtest_baselines": BASELINE_BACKTEST,
     "point_metrics": BASELINE_POINT_METRICS,
     "score_issued_forecasts": ISSUED_SCORES,
+    "calibrate_intervals": CONFORMAL_RADII,
+    "peak_mae": BASELINE_PEAK_MAE,
+    "validate_readings": VALIDATION_REPORT,
 }

@@ -47,12 +47,13 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The clean settlement table, written partitioned by year with its quarantine
-        beside it; the ingest's row counts are kept in `ingest_report`."""
+        """The clean settlement table, written partitioned by settlement year (kept as the
+        `year` column, for partition pruning) with its quarantine beside it; the ingest's
+        row counts are kept in `ingest_report`."""
         def write(path):
             self.models["ingest_report"] = ingest_readings(self.raw("demand_readings"), path,
                                                            f"{path}_quarantine")
-        return written_layer(self.spark, self.folder, "clean", write).drop("year")
+        return written_layer(self.spark, self.folder, "clean", write)
 
     @property
     def ingest_report(self) -> dict:

@@ -126,7 +126,10 @@ def trim_date_range(spark: SparkSession, folder: str) -> DataFrame:
     c = Inputs(spark, folder).clean
     lo = F.lit(TRIM_START).cast("timestamp")
     hi = F.date_add(F.lit(TRIM_END).cast("date"), 1).cast("timestamp")
-    return (c.filter((F.col("timestamp_utc") >= lo) & (F.col("timestamp_utc") < hi))
+    # An instant's settlement date is its local date or, for periods 49-50, the day before,
+    # so only these settlement-year partitions are read.
+    years = F.col("year").between(int(TRIM_START[:4]) - 1, int(TRIM_END[:4]))
+    return (c.filter(years & (F.col("timestamp_utc") >= lo) & (F.col("timestamp_utc") < hi))
             .select("feeder_id", "settlement_date", "settlement_period", "timestamp_utc", "nd_mw"))
 
 

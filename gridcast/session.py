@@ -55,8 +55,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one landed Parquet table `name` from `folder`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one landed Parquet table `name` from `folder`, spread over the cluster."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan of fewer files than the cluster has cores (a few large files
+    may not split) so that per-row parsing runs in parallel. Scans of many files are
+    left alone and cost no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
 
 
 def layer_folder(spark: SparkSession, scope: str) -> str:
