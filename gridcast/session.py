@@ -41,11 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder. Only when the session names none (a local
     session, as in tests) is a fresh folder made and set as the checkpoint folder."""
+    sc = spark.sparkContext
     found = checkpoint_dir(spark)
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
         return found.rstrip("/")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
