@@ -727,7 +727,7 @@ BOOSTED_ORIGIN_STEP = 2
 BOOSTED_MODEL = "boosted_trees"
 
 
-# The tree budget of a run: the reference's rate 0.03 and up to 1000 trees take
+# The tree budget of a run: the default rate 0.03 and up to 1000 trees take
 # about two seconds a tree per million samples on eight cores, so runs use a
 # faster rate and fewer trees; depth, child weight, sampling and seed are kept.
 BOOSTED_MAX_TREES, BOOSTED_STEP_SIZE = 40, 0.1
