@@ -386,6 +386,325 @@ SELECT feeder_id, check_name, severity, CAST(n_failing AS BIGINT) AS n_failing,
 FROM checks
 """
 
+
+_LOCAL_DATE = "CAST(timestamp_local AS DATE)"
+
+
+def _christmas(d: str) -> tuple[str, str]:
+    """Days to the next and since the last 25 December, both 0 on the day."""
+    this = f"make_date(year({d}), 12, 25)"
+    nxt = f"CASE WHEN {d} <= {this} THEN {this} ELSE make_date(year({d}) + 1, 12, 25) END"
+    last = f"CASE WHEN {d} >= {this} THEN {this} ELSE make_date(year({d}) - 1, 12, 25) END"
+    return f"CAST(({nxt}) - {d} AS INTEGER)", f"CAST({d} - ({last}) AS INTEGER)"
+
+
+_TO, _SINCE = _christmas(_LOCAL_DATE)
+
+CHRONOLOGICAL_SPLIT = f"""
+SELECT feeder_id, timestamp_utc,
+       CASE WHEN timestamp_utc >= TIMESTAMP '2023-01-01' AND timestamp_utc < TIMESTAMP '2024-07-01' THEN 'train'
+            WHEN timestamp_utc >= TIMESTAMP '2024-07-01' AND timestamp_utc < TIMESTAMP '2025-01-01' THEN 'validation'
+            WHEN timestamp_utc >= TIMESTAMP '2025-01-01' AND timestamp_utc < TIMESTAMP '2025-07-01' THEN 'test'
+       END AS split
+FROM ({PROCESSED_SERIES})
+"""
+
+DEGREE_FEATURES = f"""
+SELECT feeder_id, timestamp_utc,
+       CASE WHEN temperature_mean IS NOT NULL THEN greatest(15.5 - temperature_mean, 0) END AS heating_degree,
+       CASE WHEN temperature_mean IS NOT NULL THEN greatest(temperature_mean - 18.0, 0) END AS cooling_degree,
+       temperature_mean * temperature_mean AS temperature_squared
+FROM ({PROCESSED_SERIES})
+"""
+
+_SEASON = """CASE WHEN month(timestamp_local) IN (12, 1, 2) THEN 'winter'
+                  WHEN month(timestamp_local) IN (3, 4, 5) THEN 'spring'
+                  WHEN month(timestamp_local) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END"""
+
+PROFILE_KEYS = f"""
+SELECT feeder_id, timestamp_utc, hour(timestamp_local) + minute(timestamp_local) / 60.0 AS time_of_day,
+       {_LOCAL_DATE} AS local_date, year(timestamp_local) AS year, month(timestamp_local) AS month,
+       isodow(timestamp_local) - 1 AS day_of_week, {_SEASON} AS season
+FROM ({PROCESSED_SERIES})
+"""
+
+CALENDAR_FEATURES = f"""
+SELECT feeder_id, timestamp_utc, hour(timestamp_local) AS hour, minute(timestamp_local) AS minute,
+       2 * hour(timestamp_local) + minute(timestamp_local) // 30 AS half_hour_slot,
+       isodow(timestamp_local) - 1 AS day_of_week, day(timestamp_local) AS day_of_month,
+       dayofyear(timestamp_local) AS day_of_year, weekofyear(timestamp_local) AS week_of_year,
+       month(timestamp_local) AS month, quarter(timestamp_local) AS quarter, year(timestamp_local) AS year,
+       CASE WHEN isodow(timestamp_local) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       {_TO} AS days_to_christmas, {_SINCE} AS days_since_christmas
+FROM ({PROCESSED_SERIES})
+"""
+
+CYCLICAL_ENCODING = f"""
+SELECT feeder_id, timestamp_utc,
+       sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+       sin(2 * pi() * half_hour_slot / 48) AS half_hour_slot_sin,
+       cos(2 * pi() * half_hour_slot / 48) AS half_hour_slot_cos,
+       sin(2 * pi() * day_of_week / 7) AS day_of_week_sin, cos(2 * pi() * day_of_week / 7) AS day_of_week_cos,
+       sin(2 * pi() * day_of_year / 365) AS day_of_year_sin, cos(2 * pi() * day_of_year / 365) AS day_of_year_cos,
+       sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos
+FROM ({CALENDAR_FEATURES})
+"""
+
+ANNIVERSARY_DISTANCE = f"""
+SELECT DISTINCT {_LOCAL_DATE} AS local_date, {_TO} AS days_to_christmas, {_SINCE} AS days_since_christmas
+FROM ({PROCESSED_SERIES})
+"""
+
+HOLIDAY_FLAGS = f"""
+SELECT d.local_date,
+       CASE WHEN h.date IS NOT NULL THEN 1 ELSE 0 END AS is_bank_holiday,
+       CASE WHEN isodow(d.local_date) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM (SELECT DISTINCT {_LOCAL_DATE} AS local_date FROM ({PROCESSED_SERIES})) d
+LEFT JOIN (SELECT date FROM ({HOLIDAY_CALENDAR})
+           WHERE is_england_wales_holiday = 1 OR is_scotland_holiday = 1) h ON h.date = d.local_date
+"""
+
+SETTLEMENT_TO_TIMESTAMP = f"""
+SELECT settlement_date, settlement_period, ts AS timestamp_utc,
+       timezone('Europe/London', timezone('UTC', ts)) AS timestamp_local
+FROM (SELECT DISTINCT settlement_date, settlement_period,
+             {_utc_of('settlement_date', 'settlement_period')} AS ts
+      FROM ({PARSED_READINGS}))
+"""
+
+TIMESTAMP_TO_SETTLEMENT = f"""
+SELECT DISTINCT timestamp_utc, settlement_date, settlement_period FROM ({PROCESSED_SERIES})
+"""
+
+EXPECTED_PERIODS = f"""
+SELECT settlement_date,
+       CAST((epoch(timezone('Europe/London', CAST(settlement_date + 1 AS TIMESTAMP)))
+             - epoch(timezone('Europe/London', CAST(settlement_date AS TIMESTAMP)))) / 1800 AS INTEGER)
+         AS expected_periods,
+       CASE WHEN expected_periods <> 48 THEN 1 ELSE 0 END AS is_clock_change_day
+FROM (SELECT DISTINCT settlement_date FROM ({PARSED_READINGS}))
+"""
+
+NONEXISTENT_LOCAL_TIMES = f"""
+SELECT settlement_date, settlement_period, naive_local
+FROM (SELECT DISTINCT settlement_date, settlement_period,
+             CAST(settlement_date AS TIMESTAMP) + (settlement_period - 1) * INTERVAL 30 MINUTE AS naive_local
+      FROM ({PARSED_READINGS}))
+WHERE timezone('Europe/London', timezone('Europe/London', naive_local)) <> naive_local
+"""
+
+DUPLICATE_LOCAL_TIMES = f"""
+SELECT feeder_id, timestamp_utc, timestamp_local, n_same_local
+FROM (SELECT feeder_id, timestamp_utc, timestamp_local,
+             count(*) OVER (PARTITION BY feeder_id, timestamp_local) AS n_same_local
+      FROM ({PROCESSED_SERIES}))
+WHERE n_same_local > 1
+"""
+
+TRIM_DATE_RANGE = f"""
+SELECT feeder_id, settlement_date, settlement_period, timestamp_utc, nd_mw
+FROM ({CLEAN_READINGS})
+WHERE timestamp_utc >= TIMESTAMP '2024-01-01' AND timestamp_utc < TIMESTAMP '2025-01-01'
+"""
+
+LAG_FEATURES = f"""
+SELECT feeder_id, timestamp_utc,
+       {", ".join(f"lag(nd_mw, {k}) OVER w AS demand_lag_{k}" for k in (1, 2, 48, 96, 336))}
+FROM ({PROCESSED_SERIES})
+WINDOW w AS (PARTITION BY feeder_id ORDER BY timestamp_utc)
+"""
+
+
+def _full(agg: str, col: str, n: int, lo: int, hi: int) -> str:
+    frame = f"PARTITION BY feeder_id ORDER BY timestamp_utc ROWS BETWEEN {lo} PRECEDING AND " + (
+        "CURRENT ROW" if hi == 0 else f"{hi} PRECEDING")
+    return f"CASE WHEN count({col}) OVER ({frame}) = {n} THEN {agg}({col}) OVER ({frame}) END"
+
+
+ROLLING_FEATURES = f"""
+SELECT feeder_id, timestamp_utc,
+       {_full('avg', 'nd_mw', 48, 48, 1)} AS demand_rolling_mean_48,
+       {_full('stddev_samp', 'nd_mw', 48, 48, 1)} AS demand_rolling_std_48,
+       {_full('min', 'nd_mw', 48, 48, 1)} AS demand_rolling_min_48,
+       {_full('max', 'nd_mw', 48, 48, 1)} AS demand_rolling_max_48,
+       {_full('avg', 'nd_mw', 336, 336, 1)} AS demand_rolling_mean_336,
+       {_full('stddev_samp', 'nd_mw', 336, 336, 1)} AS demand_rolling_std_336
+FROM ({PROCESSED_SERIES})
+"""
+
+EXOGENOUS_WINDOWS = f"""
+SELECT feeder_id, timestamp_utc,
+       lag(temperature_mean, 48) OVER (PARTITION BY feeder_id ORDER BY timestamp_utc) AS temperature_lag_48,
+       {_full('avg', 'temperature_mean', 48, 47, 0)} AS temperature_rolling_mean_48
+FROM ({PROCESSED_SERIES})
+"""
+
+FOURIER_TERMS = f"""
+SELECT feeder_id, timestamp_utc, t,
+       {", ".join(f"sin(2 * pi() * {j} * t / 336) AS weekly_sin_{j}, cos(2 * pi() * {j} * t / 336) AS weekly_cos_{j}" for j in (1, 2, 3))},
+       {", ".join(f"sin(2 * pi() * {j} * t / 17532) AS annual_sin_{j}, cos(2 * pi() * {j} * t / 17532) AS annual_cos_{j}" for j in (1, 2))}
+FROM (SELECT feeder_id, timestamp_utc,
+             CAST(round((epoch(timestamp_utc) - min(epoch(timestamp_utc)) OVER (PARTITION BY feeder_id)) / 1800)
+                  AS BIGINT) AS t
+      FROM ({PROCESSED_SERIES}))
+"""
+
+DOWNSAMPLE = f"""
+SELECT feeder_id, date_trunc('hour', timestamp_utc) AS hour_utc, avg(nd_mw) AS nd_mw,
+       avg(temperature_mean) AS temperature_mean, max(is_bank_holiday) AS is_bank_holiday,
+       max(is_weekend) AS is_weekend
+FROM ({PROCESSED_SERIES})
+GROUP BY ALL
+HAVING count(nd_mw) > 0
+"""
+
+FORECAST_ORIGINS = f"""
+SELECT b.feeder_id, o AS origin_time, hour(o) AS hour
+FROM (SELECT feeder_id, min(timestamp_utc) AS lo, max(timestamp_utc) AS hi
+      FROM ({PROCESSED_SERIES}) GROUP BY feeder_id) b,
+     unnest(generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2025-06-30 18:00:00', INTERVAL 6 HOUR)) AS g(o)
+WHERE o BETWEEN b.lo AND b.hi
+"""
+
+HORIZON_TARGETS = f"""
+SELECT feeder_id, origin_time, h AS forecast_horizon, origin_time + h * INTERVAL 30 MINUTE AS target_time
+FROM ({FORECAST_ORIGINS}), generate_series(1, 96) AS g(h)
+WHERE hour = 0
+"""
+
+MEAN_PROFILE = f"""
+SELECT feeder_id, hour(timestamp_local) + minute(timestamp_local) / 60.0 AS time_of_day,
+       avg(nd_mw) AS mean_all,
+       avg(CASE WHEN is_weekend = 0 THEN nd_mw END) AS mean_weekday,
+       avg(CASE WHEN is_weekend = 1 THEN nd_mw END) AS mean_weekend,
+       avg(CASE WHEN is_bank_holiday = 1 THEN nd_mw END) AS mean_holiday,
+       avg(CASE WHEN is_bank_holiday = 0 THEN nd_mw END) AS mean_non_holiday
+FROM ({PROCESSED_SERIES})
+GROUP BY ALL
+"""
+
+BINNED_RESPONSE = f"""
+SELECT feeder_id, CAST(ceil(round(temperature_mean, 9)) AS BIGINT) AS bin_upper,
+       ceil(round(temperature_mean, 9)) - 0.5 AS bin_centre, avg(nd_mw) AS mean_nd_mw, count(*) AS n
+FROM ({PROCESSED_SERIES})
+WHERE nd_mw IS NOT NULL AND temperature_mean IS NOT NULL
+GROUP BY feeder_id, bin_upper, bin_centre
+"""
+
+DRIVER_CORRELATION = f"""
+SELECT feeder_id, driver,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(nd_mw) > 0
+            THEN covar_samp(x, nd_mw) / (stddev_samp(x) * stddev_samp(nd_mw)) END AS correlation,
+       count(*) AS n
+FROM (SELECT feeder_id, nd_mw, unnest(['temperature_mean', 'temperature_min', 'temperature_max',
+                                       'apparent_temperature_mean']) AS driver,
+             unnest([temperature_mean, temperature_min, temperature_max, apparent_temperature_mean]) AS x
+      FROM ({PROCESSED_SERIES}))
+WHERE x IS NOT NULL AND nd_mw IS NOT NULL
+GROUP BY feeder_id, driver
+"""
+
+MISSINGNESS_MATRIX = f"""
+WITH p AS (SELECT feeder_id, year(timestamp_utc) AS year, month(timestamp_utc) AS month, nd_mw_is_missing
+           FROM ({PROCESSED_SERIES})),
+cells AS (SELECT feeder_id, y AS year, m AS month
+          FROM (SELECT feeder_id, min(year) AS y0, max(year) AS y1 FROM p GROUP BY feeder_id),
+               generate_series(y0, y1) AS gy(y), generate_series(1, 12) AS gm(m))
+SELECT c.feeder_id, CAST(c.year AS INTEGER) AS year, CAST(c.month AS INTEGER) AS month,
+       coalesce(sum(p.nd_mw_is_missing), 0) AS n_missing
+FROM cells c LEFT JOIN p USING (feeder_id, year, month)
+GROUP BY c.feeder_id, c.year, c.month
+"""
+
+VALUE_HISTOGRAM = f"""
+WITH v AS (SELECT feeder_id, nd_mw AS x FROM ({PROCESSED_SERIES}) WHERE nd_mw IS NOT NULL),
+r AS (SELECT feeder_id, min(x) AS lo, max(x) AS hi FROM v GROUP BY feeder_id),
+b AS (SELECT v.feeder_id, CASE WHEN hi = lo THEN 1
+                               ELSE least(CAST(floor((x - lo) / ((hi - lo) / 80)) AS INTEGER) + 1, 80) END AS bin
+      FROM v JOIN r USING (feeder_id))
+SELECT r.feeder_id, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 80 AS bin_low,
+       lo + g.bin * (hi - lo) / 80 AS bin_high, count(b.bin) AS count
+FROM r, generate_series(1, 80) AS g(bin)
+LEFT JOIN b ON b.feeder_id = r.feeder_id AND b.bin = g.bin
+GROUP BY r.feeder_id, g.bin, lo, hi
+"""
+
+SERIES_SUMMARY = f"""
+SELECT feeder_id, count(*) AS rows, count(nd_mw) AS count, avg(nd_mw) AS mean, stddev_samp(nd_mw) AS std,
+       min(nd_mw) AS min, quantile_cont(nd_mw, 0.25) AS q25, quantile_cont(nd_mw, 0.5) AS median,
+       quantile_cont(nd_mw, 0.75) AS q75, max(nd_mw) AS max,
+       min(timestamp_utc) AS first_time, max(timestamp_utc) AS last_time
+FROM ({PROCESSED_SERIES})
+GROUP BY feeder_id
+"""
+
+YEARLY_DISTRIBUTION = f"""
+WITH v AS (SELECT feeder_id, year(timestamp_utc) AS year, nd_mw AS x FROM ({PROCESSED_SERIES})
+           WHERE nd_mw IS NOT NULL),
+q AS (SELECT feeder_id, year, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY ALL)
+SELECT feeder_id, CAST(year AS INTEGER) AS year, count(*) AS n, avg(x) AS mean, median(x) AS median,
+       stddev_samp(x) AS std, any_value(q1) AS q1, any_value(q3) AS q3,
+       min(CASE WHEN x >= q1 - 1.5 * (q3 - q1) THEN x END) AS whisker_low,
+       max(CASE WHEN x <= q3 + 1.5 * (q3 - q1) THEN x END) AS whisker_high
+FROM v JOIN q USING (feeder_id, year)
+GROUP BY feeder_id, year
+"""
+
+ROBUST_OUTLIERS = f"""
+WITH v AS (SELECT feeder_id, timestamp_utc, nd_mw FROM ({PROCESSED_SERIES}) WHERE nd_mw IS NOT NULL),
+m AS (SELECT feeder_id, median(nd_mw) AS med FROM v GROUP BY feeder_id),
+d AS (SELECT feeder_id, median(abs(nd_mw - med)) AS mad FROM v JOIN m USING (feeder_id) GROUP BY feeder_id)
+SELECT feeder_id, timestamp_utc, nd_mw,
+       0.6745 * (nd_mw - med) / CASE WHEN mad = 0 THEN 1.0 ELSE mad END AS z
+FROM v JOIN m USING (feeder_id) JOIN d USING (feeder_id)
+WHERE abs(0.6745 * (nd_mw - med) / CASE WHEN mad = 0 THEN 1.0 ELSE mad END) > 6
+"""
+
+FORECAST_READINESS = f"""
+WITH o AS (SELECT feeder_id, count(nd_mw) AS n, max(CASE WHEN nd_mw IS NOT NULL THEN timestamp_utc END) AS last
+           FROM ({PROCESSED_SERIES}) WHERE timestamp_utc <= TIMESTAMP '2025-06-01' GROUP BY feeder_id)
+SELECT f.feeder_id, coalesce(o.n, 0) AS n_observed, o.last AS last_observed,
+       (CASE WHEN coalesce(o.n, 0) < 336 THEN 'insufficient_history'
+             WHEN o.last IS NULL OR epoch(TIMESTAMP '2025-06-01') - epoch(o.last) > 7200 THEN 'stale_data'
+        END) IS NULL AS ready,
+       CASE WHEN coalesce(o.n, 0) < 336 THEN 'insufficient_history'
+            WHEN o.last IS NULL OR epoch(TIMESTAMP '2025-06-01') - epoch(o.last) > 7200 THEN 'stale_data' END
+         AS reason
+FROM (SELECT DISTINCT feeder_id FROM feeders) f LEFT JOIN o USING (feeder_id)
+"""
+
+_BACKTEST_E = f"(SELECT *, y_true - y_pred AS e FROM ({BASELINE_BACKTEST}))"
+
+ABSOLUTE_ERRORS = f"""
+SELECT model, feeder_id, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(-e) AS bias, count(*) AS n
+FROM {_BACKTEST_E} GROUP BY model, feeder_id
+"""
+
+PERCENTAGE_ERRORS = f"""
+SELECT model, feeder_id, 100 * avg(CASE WHEN abs(y_true) > 1e-9 THEN abs(e / y_true) END) AS mape,
+       100 * sum(abs(e)) / (sum(abs(y_true)) + 1e-9) AS wape
+FROM {_BACKTEST_E} GROUP BY model, feeder_id
+"""
+
+R_SQUARED = f"""
+SELECT model, feeder_id, 1 - sum(e * e) / (var_pop(y_true) * count(*) + 1e-9) AS r2
+FROM {_BACKTEST_E} GROUP BY model, feeder_id
+"""
+
+ERROR_BY_HORIZON = f"""
+SELECT model, forecast_horizon, avg(abs(e)) AS mae, count(*) AS n
+FROM {_BACKTEST_E} WHERE forecast_horizon IS NOT NULL GROUP BY model, forecast_horizon
+"""
+
+BASELINE_FOLD_BACKTEST = f"""
+SELECT CAST((year(origin_time) - 2024) * 12 + month(origin_time) - 7 AS INTEGER) AS fold_id, model,
+       avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, 100 * sum(abs(e)) / (sum(abs(y_true)) + 1e-9) AS wape,
+       count(*) AS n
+FROM {_BACKTEST_E}
+WHERE origin_time >= TIMESTAMP '2024-07-01' AND origin_time < TIMESTAMP '2025-07-01'
+GROUP BY ALL
+"""
+
 # Restatements by job name.
 BY_JOB = {
     "ingest_demand_readings": CLEAN_READINGS,
@@ -405,4 +724,38 @@ BY_JOB = {
     "calibrate_intervals": CONFORMAL_RADII,
     "peak_mae": BASELINE_PEAK_MAE,
     "validate_readings": VALIDATION_REPORT,
+    "chronological_split": CHRONOLOGICAL_SPLIT,
+    "degree_features": DEGREE_FEATURES,
+    "profile_keys": PROFILE_KEYS,
+    "calendar_features": CALENDAR_FEATURES,
+    "cyclical_encoding": CYCLICAL_ENCODING,
+    "anniversary_distance": ANNIVERSARY_DISTANCE,
+    "holiday_flags": HOLIDAY_FLAGS,
+    "settlement_to_timestamp": SETTLEMENT_TO_TIMESTAMP,
+    "timestamp_to_settlement": TIMESTAMP_TO_SETTLEMENT,
+    "expected_periods": EXPECTED_PERIODS,
+    "nonexistent_local_times": NONEXISTENT_LOCAL_TIMES,
+    "duplicate_local_times": DUPLICATE_LOCAL_TIMES,
+    "trim_date_range": TRIM_DATE_RANGE,
+    "lag_features": LAG_FEATURES,
+    "rolling_features": ROLLING_FEATURES,
+    "exogenous_windows": EXOGENOUS_WINDOWS,
+    "fourier_terms": FOURIER_TERMS,
+    "downsample": DOWNSAMPLE,
+    "forecast_origins": FORECAST_ORIGINS,
+    "horizon_targets": HORIZON_TARGETS,
+    "mean_profile": MEAN_PROFILE,
+    "binned_response": BINNED_RESPONSE,
+    "driver_correlation": DRIVER_CORRELATION,
+    "missingness_matrix": MISSINGNESS_MATRIX,
+    "value_histogram": VALUE_HISTOGRAM,
+    "series_summary": SERIES_SUMMARY,
+    "yearly_distribution": YEARLY_DISTRIBUTION,
+    "robust_outliers": ROBUST_OUTLIERS,
+    "forecast_readiness": FORECAST_READINESS,
+    "absolute_errors": ABSOLUTE_ERRORS,
+    "percentage_errors": PERCENTAGE_ERRORS,
+    "r_squared": R_SQUARED,
+    "error_by_horizon": ERROR_BY_HORIZON,
+    "baseline_fold_backtest": BASELINE_FOLD_BACKTEST,
 }
