@@ -705,6 +705,219 @@ WHERE origin_time >= TIMESTAMP '2024-07-01' AND origin_time < TIMESTAMP '2025-07
 GROUP BY ALL
 """
 
+
+_ORIGIN_ANCHORS = f"""
+WITH s AS (SELECT feeder_id, timestamp_utc, nd_mw FROM ({PROCESSED_SERIES})),
+running AS (
+  SELECT feeder_id, timestamp_utc,
+         last_value(CASE WHEN nd_mw IS NOT NULL THEN timestamp_utc END IGNORE NULLS) OVER w AS anchor_time,
+         last_value(nd_mw IGNORE NULLS) OVER w AS anchor_value
+  FROM s WINDOW w AS (PARTITION BY feeder_id ORDER BY timestamp_utc
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT r.feeder_id, r.timestamp_utc AS origin_time, r.anchor_time, r.anchor_value, h AS step,
+       r.anchor_time + h * INTERVAL 30 MINUTE AS target_time
+FROM running r JOIN ({FORECAST_ORIGINS}) o ON o.feeder_id = r.feeder_id AND o.origin_time = r.timestamp_utc,
+     generate_series(1, 96) AS g(h)
+WHERE o.hour = 0 AND r.anchor_time IS NOT NULL
+"""
+
+LAST_VALUE_FORECAST = f"""
+SELECT feeder_id, origin_time, CAST(step AS INTEGER) AS step, target_time, anchor_value AS y_pred
+FROM ({_ORIGIN_ANCHORS})
+"""
+
+SEASONAL_NAIVE_FORECAST = f"""
+SELECT a.feeder_id, a.origin_time, CAST(a.step AS INTEGER) AS step, a.target_time, s.nd_mw AS y_pred,
+       CAST(k.season AS INTEGER) AS season
+FROM ({_ORIGIN_ANCHORS}) a, (VALUES (48), (336)) AS k(season)
+LEFT JOIN ({PROCESSED_SERIES}) s ON s.feeder_id = a.feeder_id
+     AND s.timestamp_utc = a.target_time - CAST(ceil(a.step / k.season) * k.season AS INTEGER) * INTERVAL 30 MINUTE
+"""
+
+SEASONAL_AVERAGE_FORECAST = f"""
+SELECT a.feeder_id, a.origin_time, CAST(a.step AS INTEGER) AS step, a.target_time, avg(s.nd_mw) AS y_pred
+FROM ({_ORIGIN_ANCHORS}) a, generate_series(1, 4) AS g(k)
+LEFT JOIN ({PROCESSED_SERIES}) s ON s.feeder_id = a.feeder_id
+     AND s.timestamp_utc = a.target_time - g.k * INTERVAL 7 DAY AND s.timestamp_utc <= a.anchor_time
+GROUP BY a.feeder_id, a.origin_time, a.step, a.target_time
+"""
+
+CLOCK_CHANGE_DAYS = f"""
+WITH p AS (SELECT feeder_id, timestamp_utc, nd_mw, {_LOCAL_DATE} AS d FROM ({PROCESSED_SERIES})),
+days AS (SELECT feeder_id, d AS change_date, count(*) AS n_day_rows FROM p GROUP BY ALL
+         HAVING count(*) IN (46, 50))
+SELECT p.feeder_id, days.change_date, p.timestamp_utc, p.nd_mw, days.n_day_rows
+FROM p JOIN days ON p.feeder_id = days.feeder_id AND p.d BETWEEN days.change_date - 1 AND days.change_date + 2
+"""
+
+LATEST_WINDOW = f"""
+WITH p AS (SELECT feeder_id, timestamp_utc, nd_mw FROM ({PROCESSED_SERIES})),
+h AS (SELECT *, row_number() OVER (PARTITION BY feeder_id ORDER BY timestamp_utc DESC) AS position
+      FROM p WHERE timestamp_utc <= TIMESTAMP '2025-06-01'),
+f AS (SELECT *, row_number() OVER (PARTITION BY feeder_id ORDER BY timestamp_utc) AS position
+      FROM p WHERE timestamp_utc > TIMESTAMP '2025-06-01')
+SELECT feeder_id, timestamp_utc, 'history' AS role, CAST(position AS INTEGER) AS position, nd_mw
+FROM h WHERE position <= 336
+UNION ALL
+SELECT feeder_id, timestamp_utc, 'future', CAST(position AS INTEGER), nd_mw FROM f WHERE position <= 96
+"""
+
+FILL_GAPS = f"""
+SELECT feeder_id, timestamp_utc, coalesce(nd_mw, avg(nd_mw) OVER (PARTITION BY feeder_id)) AS nd_mw,
+       coalesce(temperature_mean, last_value(temperature_mean IGNORE NULLS) OVER a,
+                last_value(temperature_mean IGNORE NULLS) OVER d, 0.0) AS temperature_mean,
+       coalesce(wind_speed_mean, last_value(wind_speed_mean IGNORE NULLS) OVER a,
+                last_value(wind_speed_mean IGNORE NULLS) OVER d, 0.0) AS wind_speed_mean
+FROM ({PROCESSED_SERIES})
+WHERE timestamp_utc < TIMESTAMP '2024-07-01'
+WINDOW a AS (PARTITION BY feeder_id ORDER BY timestamp_utc ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       d AS (PARTITION BY feeder_id ORDER BY timestamp_utc DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STANDARDIZE_FEATURES = f"""
+WITH p AS (SELECT feeder_id, timestamp_utc, nd_mw, temperature_mean FROM ({PROCESSED_SERIES})),
+st AS (SELECT feeder_id, avg(nd_mw) AS m1, CASE WHEN stddev_pop(nd_mw) = 0 THEN 1 ELSE stddev_pop(nd_mw) END AS s1,
+              avg(temperature_mean) AS m2,
+              CASE WHEN stddev_pop(temperature_mean) = 0 THEN 1 ELSE stddev_pop(temperature_mean) END AS s2
+       FROM p WHERE timestamp_utc < TIMESTAMP '2024-07-01' GROUP BY feeder_id)
+SELECT p.feeder_id, p.timestamp_utc, (nd_mw - m1) / s1 AS nd_mw_z, (temperature_mean - m2) / s2 AS temperature_mean_z
+FROM p LEFT JOIN st USING (feeder_id)
+"""
+
+EXOGENOUS_DESIGN = f"""
+SELECT feeder_id, hour_utc, temperature_mean, is_bank_holiday, is_weekend,
+       {", ".join(f"sin(2 * pi() * {j} * t / 168) AS weekly_sin_{j}, cos(2 * pi() * {j} * t / 168) AS weekly_cos_{j}" for j in (1, 2, 3))},
+       {", ".join(f"sin(2 * pi() * {j} * t / 8766) AS annual_sin_{j}, cos(2 * pi() * {j} * t / 8766) AS annual_cos_{j}" for j in (1, 2))}
+FROM (SELECT *, round((epoch(hour_utc) - min(epoch(hour_utc)) OVER (PARTITION BY feeder_id)) / 3600) AS t
+      FROM ({DOWNSAMPLE}))
+"""
+
+FOLD_ASSIGNMENT = f"""
+WITH folds AS (SELECT CAST(i AS INTEGER) AS fold_id, TIMESTAMP '2023-01-01' AS train_start,
+                      TIMESTAMP '2024-07-01' + i * INTERVAL 1 MONTH AS val_start,
+                      TIMESTAMP '2024-07-01' + (i + 1) * INTERVAL 1 MONTH AS val_end
+               FROM generate_series(0, 11) AS g(i))
+SELECT p.feeder_id, p.timestamp_utc, f.fold_id,
+       CASE WHEN p.timestamp_utc >= f.val_start THEN 'validation' ELSE 'train' END AS role
+FROM (SELECT feeder_id, timestamp_utc FROM ({PROCESSED_SERIES})) p
+JOIN folds f ON p.timestamp_utc >= f.train_start AND p.timestamp_utc < f.val_end
+"""
+
+_RADII_WIDE = f"""
+SELECT model_name, bucket, max(CASE WHEN level = 0.8 THEN radius END) AS r80,
+       max(CASE WHEN level = 0.95 THEN radius END) AS r95
+FROM ({CONFORMAL_RADII}) GROUP BY model_name, bucket
+"""
+
+APPLY_INTERVAL_BANDS = f"""
+WITH f AS (SELECT *, {_BUCKET} AS bucket FROM ({ISSUED_UNIQUE})
+           WHERE forecast_created_at >= TIMESTAMP '2025-01-01'),
+r AS ({_RADII_WIDE})
+SELECT f.feeder_id, f.model_name, f.model_version, f.forecast_created_at, f.forecast_for, f.horizon_step,
+       f.point_forecast_mw,
+       f.point_forecast_mw - coalesce(b.r80, a.r80) AS lower_80_mw, f.point_forecast_mw + coalesce(b.r80, a.r80) AS upper_80_mw,
+       f.point_forecast_mw - coalesce(b.r95, a.r95) AS lower_95_mw, f.point_forecast_mw + coalesce(b.r95, a.r95) AS upper_95_mw
+FROM f LEFT JOIN r b ON b.model_name = f.model_name AND b.bucket = f.bucket
+LEFT JOIN r a ON a.model_name = f.model_name AND a.bucket = 'all'
+"""
+
+INTERVAL_REPORT = f"""
+WITH b AS (SELECT x.*, p.nd_mw AS y FROM ({APPLY_INTERVAL_BANDS}) x
+           LEFT JOIN ({PROCESSED_SERIES}) p ON p.feeder_id = x.feeder_id AND p.timestamp_utc = x.forecast_for),
+l AS (SELECT model_name, 0.8 AS level, y, lower_80_mw AS lo, upper_80_mw AS hi FROM b
+      UNION ALL SELECT model_name, 0.95, y, lower_95_mw, upper_95_mw FROM b)
+SELECT model_name, level, level AS nominal, avg(CASE WHEN lo <= y AND y <= hi THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(hi - lo) AS mean_width, count(*) AS n
+FROM l WHERE y IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL
+GROUP BY model_name, level
+"""
+
+PINBALL_LOSS = f"""
+WITH s AS ({ISSUED_SCORED}),
+l AS (SELECT model_name, model_version, y_true, unnest([0.025, 0.1, 0.5, 0.9, 0.975]) AS quantile,
+             unnest([lower_95_mw, lower_80_mw, point_forecast_mw, upper_80_mw, upper_95_mw]) AS yq FROM s)
+SELECT model_name, model_version, quantile,
+       avg(greatest(quantile * (y_true - yq), (quantile - 1) * (y_true - yq))) AS loss, count(*) AS n
+FROM l WHERE yq IS NOT NULL GROUP BY ALL
+"""
+
+BAND_COVERAGE = f"""
+WITH s AS ({ISSUED_SCORED}),
+l AS (SELECT model_name, model_version, y_true, 0.8 AS level, lower_80_mw AS lo, upper_80_mw AS hi FROM s
+      UNION ALL SELECT model_name, model_version, y_true, 0.95, lower_95_mw, upper_95_mw FROM s)
+SELECT model_name, model_version, level, avg(CASE WHEN lo <= y_true AND y_true <= hi THEN 1.0 ELSE 0.0 END) AS coverage,
+       count(*) AS n
+FROM l WHERE lo IS NOT NULL AND hi IS NOT NULL GROUP BY ALL
+"""
+
+BEST_MODEL_ERRORS = f"""
+WITH best AS (SELECT model_name, model_version FROM ({ISSUED_SCORES})
+              ORDER BY mae, model_name, model_version LIMIT 1)
+SELECT s.model_name, s.model_version, s.horizon_step, avg(abs(y_true - point_forecast_mw)) AS mae, count(*) AS n
+FROM ({ISSUED_SCORED}) s JOIN best USING (model_name, model_version)
+GROUP BY ALL
+"""
+
+ERROR_BREAKDOWNS = f"""
+WITH b AS (SELECT x.model, x.y_true, x.y_pred, x.forecast_horizon, p.timestamp_local, p.is_bank_holiday
+           FROM ({BASELINE_BACKTEST}) x
+           LEFT JOIN ({PROCESSED_SERIES}) p ON p.feeder_id = x.feeder_id AND p.timestamp_utc = x.target_time),
+l AS (SELECT model, y_true, y_pred,
+             unnest(['hour', 'day_of_week', 'season', 'forecast_horizon', 'is_bank_holiday']) AS breakdown,
+             unnest([CAST(hour(timestamp_local) AS VARCHAR), CAST(isodow(timestamp_local) - 1 AS VARCHAR),
+                     {_SEASON.replace("timestamp_local", "timestamp_local")},
+                     CAST(forecast_horizon AS VARCHAR), CAST(is_bank_holiday AS VARCHAR)]) AS group_value
+      FROM b)
+SELECT model, breakdown, group_value, avg(abs(y_true - y_pred)) AS mae, count(*) AS n
+FROM l WHERE group_value IS NOT NULL GROUP BY ALL
+"""
+
+ISSUE_FORECASTS = f"""
+WITH r AS ({FORECAST_READINESS}),
+rad AS ({_RADII_WIDE}),
+pts AS (
+  SELECT r.feeder_id, TIMESTAMP '2025-06-01' AS forecast_created_at,
+         TIMESTAMP '2025-06-01' + h * INTERVAL 30 MINUTE AS forecast_for, CAST(h AS INTEGER) AS horizon_step,
+         'baseline_last_week' AS model_name, '1.0.0' AS model_version, s.nd_mw AS point_forecast_mw,
+         {_BUCKET.replace("horizon_step", "h")} AS bucket
+  FROM r, generate_series(1, 96) AS g(h)
+  LEFT JOIN ({PROCESSED_SERIES}) s ON s.feeder_id = r.feeder_id
+       AND s.timestamp_utc = TIMESTAMP '2025-06-01' + h * INTERVAL 30 MINUTE - INTERVAL 7 DAY
+  WHERE r.ready)
+SELECT p.feeder_id, p.forecast_created_at, p.forecast_for, p.horizon_step, p.model_name, p.model_version,
+       p.point_forecast_mw,
+       p.point_forecast_mw - coalesce(b.r80, a.r80) AS lower_80_mw, p.point_forecast_mw + coalesce(b.r80, a.r80) AS upper_80_mw,
+       p.point_forecast_mw - coalesce(b.r95, a.r95) AS lower_95_mw, p.point_forecast_mw + coalesce(b.r95, a.r95) AS upper_95_mw,
+       CAST(NULL AS VARCHAR) AS refusal
+FROM pts p LEFT JOIN rad b ON b.model_name = p.model_name AND b.bucket = p.bucket
+LEFT JOIN rad a ON a.model_name = p.model_name AND a.bucket = 'all'
+UNION ALL
+SELECT feeder_id, TIMESTAMP '2025-06-01', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, reason
+FROM r WHERE NOT ready
+"""
+
+BUILD_FEATURE_TABLE = f"""
+SELECT p.feeder_id, p.timestamp_utc, p.nd_mw, l.demand_lag_1, l.demand_lag_48, r.demand_rolling_mean_48,
+       r.demand_rolling_mean_336, c.hour, c.day_of_week, d.heating_degree, e.temperature_lag_48
+FROM ({PROCESSED_SERIES}) p
+JOIN ({LAG_FEATURES}) l USING (feeder_id, timestamp_utc)
+JOIN ({ROLLING_FEATURES}) r USING (feeder_id, timestamp_utc)
+JOIN ({CALENDAR_FEATURES}) c USING (feeder_id, timestamp_utc)
+JOIN ({DEGREE_FEATURES}) d USING (feeder_id, timestamp_utc)
+JOIN ({EXOGENOUS_WINDOWS}) e USING (feeder_id, timestamp_utc)
+"""
+
+SEQUENCE_WINDOWS = f"""
+SELECT feeder_id, window_start, inputs, outputs
+FROM (SELECT feeder_id, timestamp_utc AS window_start,
+             list(nd_mw) OVER (PARTITION BY feeder_id ORDER BY timestamp_utc
+                               ROWS BETWEEN CURRENT ROW AND 335 FOLLOWING) AS inputs,
+             list(nd_mw) OVER (PARTITION BY feeder_id ORDER BY timestamp_utc
+                               ROWS BETWEEN 336 FOLLOWING AND 431 FOLLOWING) AS outputs
+      FROM ({FILL_GAPS}))
+WHERE len(inputs) = 336 AND len(outputs) = 96
+"""
+
 # Restatements by job name.
 BY_JOB = {
     "ingest_demand_readings": CLEAN_READINGS,
@@ -758,4 +971,24 @@ BY_JOB = {
     "r_squared": R_SQUARED,
     "error_by_horizon": ERROR_BY_HORIZON,
     "baseline_fold_backtest": BASELINE_FOLD_BACKTEST,
+    "stream_demand_readings": CLEAN_READINGS,
+    "stream_forecast_readiness": FORECAST_READINESS,
+    "last_value_forecast": LAST_VALUE_FORECAST,
+    "seasonal_naive_forecast": SEASONAL_NAIVE_FORECAST,
+    "seasonal_average_forecast": SEASONAL_AVERAGE_FORECAST,
+    "clock_change_days": CLOCK_CHANGE_DAYS,
+    "latest_window": LATEST_WINDOW,
+    "fill_gaps": FILL_GAPS,
+    "standardize_features": STANDARDIZE_FEATURES,
+    "exogenous_design": EXOGENOUS_DESIGN,
+    "fold_assignment": FOLD_ASSIGNMENT,
+    "apply_interval_bands": APPLY_INTERVAL_BANDS,
+    "interval_report": INTERVAL_REPORT,
+    "pinball_loss": PINBALL_LOSS,
+    "band_coverage": BAND_COVERAGE,
+    "best_model_errors": BEST_MODEL_ERRORS,
+    "error_breakdowns": ERROR_BREAKDOWNS,
+    "issue_forecasts": ISSUE_FORECASTS,
+    "build_feature_table": BUILD_FEATURE_TABLE,
+    "sequence_windows": SEQUENCE_WINDOWS,
 }
