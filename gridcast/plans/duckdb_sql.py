@@ -918,6 +918,58 @@ FROM (SELECT feeder_id, timestamp_utc AS window_start,
 WHERE len(inputs) = 336 AND len(outputs) = 96
 """
 
+
+_FEATURES_FULL = f"""
+SELECT p.*, l.* EXCLUDE (feeder_id, timestamp_utc), r.* EXCLUDE (feeder_id, timestamp_utc),
+       c.* EXCLUDE (feeder_id, timestamp_utc), d.* EXCLUDE (feeder_id, timestamp_utc),
+       e.* EXCLUDE (feeder_id, timestamp_utc)
+FROM ({PROCESSED_SERIES}) p
+JOIN ({LAG_FEATURES}) l USING (feeder_id, timestamp_utc)
+JOIN ({ROLLING_FEATURES}) r USING (feeder_id, timestamp_utc)
+JOIN ({CALENDAR_FEATURES}) c USING (feeder_id, timestamp_utc)
+JOIN ({DEGREE_FEATURES}) d USING (feeder_id, timestamp_utc)
+JOIN ({EXOGENOUS_WINDOWS}) e USING (feeder_id, timestamp_utc)
+"""
+
+DROP_INCOMPLETE = f"""
+SELECT feeder_id, timestamp_utc, nd_mw FROM ({_FEATURES_FULL})
+WHERE nd_mw IS NOT NULL
+  AND demand_lag_1 IS NOT NULL AND demand_lag_2 IS NOT NULL AND demand_lag_48 IS NOT NULL
+  AND demand_lag_96 IS NOT NULL AND demand_lag_336 IS NOT NULL
+  AND demand_rolling_mean_48 IS NOT NULL AND demand_rolling_std_48 IS NOT NULL
+  AND demand_rolling_min_48 IS NOT NULL AND demand_rolling_max_48 IS NOT NULL
+  AND demand_rolling_mean_336 IS NOT NULL AND demand_rolling_std_336 IS NOT NULL
+  AND temperature_mean IS NOT NULL AND temperature_min IS NOT NULL AND temperature_max IS NOT NULL
+  AND apparent_temperature_mean IS NOT NULL AND temperature_lag_48 IS NOT NULL
+  AND temperature_rolling_mean_48 IS NOT NULL AND temperature_squared IS NOT NULL
+  AND heating_degree IS NOT NULL AND cooling_degree IS NOT NULL
+"""
+
+
+def _samples(origins: str, label: bool) -> str:
+    y = ", t.nd_mw AS y" if label else ""
+    return f"""
+WITH f AS (SELECT *, CAST(epoch(timestamp_utc) / 1800 AS BIGINT) AS slot FROM ({_FEATURES_FULL})),
+o AS ({origins})
+SELECT o.feeder_id, o.timestamp_utc AS origin_time, t.timestamp_utc AS target_time,
+       CAST(h AS INTEGER) AS forecast_horizon, o.nd_mw AS demand_origin, o.demand_lag_1,
+       o.demand_rolling_mean_48, t.hour, t.day_of_week, t.temperature_mean, t.is_bank_holiday{y}
+FROM o, generate_series(1, 96) AS g(h)
+JOIN f t ON t.feeder_id = o.feeder_id AND t.slot = o.slot + h
+"""
+
+
+HORIZON_SAMPLES = _samples(
+    "SELECT * EXCLUDE (first_slot) FROM (SELECT *, min(slot) OVER (PARTITION BY feeder_id) AS first_slot FROM f) "
+    "WHERE (slot - first_slot) % 2 = 0", True)
+
+ORIGIN_SAMPLES = _samples("SELECT * FROM f WHERE timestamp_utc = TIMESTAMP '2025-06-01'", False)
+
+LOAD_OBSERVATION_TABLES = f"""
+SELECT unnest(['demand', 'weather', 'calendar']) AS table_name, count(*) AS rows_written
+FROM ({PROCESSED_SERIES})
+"""
+
 # Restatements by job name.
 BY_JOB = {
     "ingest_demand_readings": CLEAN_READINGS,
@@ -991,4 +1043,8 @@ BY_JOB = {
     "issue_forecasts": ISSUE_FORECASTS,
     "build_feature_table": BUILD_FEATURE_TABLE,
     "sequence_windows": SEQUENCE_WINDOWS,
+    "drop_incomplete": DROP_INCOMPLETE,
+    "horizon_samples": HORIZON_SAMPLES,
+    "origin_samples": ORIGIN_SAMPLES,
+    "load_observation_tables": LOAD_OBSERVATION_TABLES,
 }
