@@ -26,11 +26,41 @@ def periods_per_day(clean: DataFrame) -> DataFrame:
                     F.greatest(F.col("n_periods") - exp, F.lit(0)).cast("long").alias("n_excess"))
 
 
-def validation_report(clean: DataFrame, order: str = "arrival_seq") -> DataFrame:
+REQUIRED_COLUMNS = ["timestamp_utc", "settlement_date", "settlement_period", "nd_mw"]
+
+
+def schema_checks(df: DataFrame) -> list[tuple[str, str, int]]:
+    """(check, severity, failing) from the schema alone, before any job runs: the four
+    required columns exist, demand is numeric, and the time column is a UTC instant
+    (`TIMESTAMP`, not a wall-clock `TIMESTAMP_NTZ`)."""
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    missing = [c for c in REQUIRED_COLUMNS if c not in types]
+    numeric = types.get("nd_mw") in ("double", "float", "integer", "long", "decimal", "short")
+    return [("required_columns", "fail", len(missing)),
+            ("demand_numeric", "fail", 0 if numeric else 1),
+            ("timezone_utc", "fail", 0 if types.get("timestamp_utc") == "timestamp" else 1)]
+
+
+def coverage_check(clean: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Per feeder, 1 when the readings do not reach from 00:00 UTC of `start` to 00:00 UTC
+    of `end` (either bound optional), else 0."""
+    g = clean.groupBy("feeder_id").agg(F.min("timestamp_utc").alias("_lo"), F.max("timestamp_utc").alias("_hi"))
+    short = F.lit(False)
+    if start:
+        short = short | (F.col("_lo") > F.lit(start).cast("date").cast("timestamp"))
+    if end:
+        short = short | (F.col("_hi") < F.lit(end).cast("date").cast("timestamp"))
+    return g.select("feeder_id", short.cast("long").alias("covers_requested_range"))
+
+
+def validation_report(clean: DataFrame, order: str = "arrival_seq", start: str | None = None,
+                      end: str | None = None, with_schema: bool = False) -> DataFrame:
     """Counts of failing rows per feeder and check; `ok` when no fail-level check fails.
 
     Out-of-order rows need the previous row in arrival order, a per-feeder window
-    over the deduplicated table (at most one row per settlement slot)."""
+    over the deduplicated table (at most one row per settlement slot). With a `start`
+    or `end`, the coverage check (warn) is added; `with_schema` adds the schema checks,
+    decided from the schema before any job runs."""
     w = Window.partitionBy("feeder_id").orderBy(order)
     ts = F.col("timestamp_utc")
     flagged = clean.withColumn("_backward", (ts < F.lag(ts).over(w)).cast("int"))
@@ -50,8 +80,16 @@ def validation_report(clean: DataFrame, order: str = "arrival_seq") -> DataFrame
         F.sum("n_excess").alias("settlement_periods_valid"))
     wide = (rows.join(dup, "feeder_id").join(excess, "feeder_id")
             .withColumn("missing_timestamps", F.col("_hi") - F.col("_lo") + 1 - F.col("_distinct_ts")))
+    checks_used = list(CHECKS)
+    if start or end:
+        wide = wide.join(coverage_check(clean, start, end), "feeder_id")
+        checks_used.append(("covers_requested_range", "warn"))
+    if with_schema:
+        for name, sev, failing in schema_checks(clean):
+            wide = wide.withColumn(name, F.lit(failing))
+            checks_used.append((name, sev))
     checks = F.array(*[F.struct(F.lit(name).alias("check_name"), F.lit(sev).alias("severity"),
-                                F.col(name).cast("long").alias("n_failing")) for name, sev in CHECKS])
+                                F.col(name).cast("long").alias("n_failing")) for name, sev in checks_used])
     long = wide.select("feeder_id", F.inline(checks)).withColumn("passed", F.col("n_failing") == 0)
     verdict = Window.partitionBy("feeder_id")
     return long.withColumn("ok", F.bool_and(F.col("passed") | (F.col("severity") != "fail")).over(verdict))
