@@ -39,32 +39,34 @@ def _odd_at_least(x: float) -> int:
 
 def loess(y: np.ndarray, q: int, w: np.ndarray | None = None, x_out: np.ndarray | None = None) -> np.ndarray:
     """Local linear fit with tricube weights over the q nearest points, evaluated at x_out
-    (positions on the same 0..n-1 axis, possibly outside it)."""
+    (positions on the same 0..n-1 axis, possibly outside it); all points at once."""
     n = len(y)
     x = np.arange(n, dtype=float)
-    x_out = x if x_out is None else x_out
+    x_out = x if x_out is None else np.asarray(x_out, dtype=float)
     w = np.ones(n) if w is None else w
-    q = min(q, n)
-    out = np.empty(len(x_out))
-    for i, xo in enumerate(x_out):
-        lo = int(min(max(np.floor(xo - (q - 1) / 2), 0), n - q))
-        xs, ys, ws = x[lo:lo + q], y[lo:lo + q], w[lo:lo + q]
-        h = max(xo - xs[0], xs[-1] - xo)
-        if q > n - 1 and n > 1:
-            h += (q - n) / 2
-        h = max(h, 1e-12) * 1.0000001
-        r = np.abs(xs - xo) / h
-        tri = np.clip(1 - r ** 3, 0, None) ** 3
-        k = ws * tri
-        sw = k.sum()
-        if sw <= 0:  # every neighbour was down-weighted to 0: fall back to distance weights
-            k, sw = tri, tri.sum()
-        mx = (k * xs).sum() / sw
-        my = (k * ys).sum() / sw
-        var = (k * (xs - mx) ** 2).sum()
-        slope = (k * (xs - mx) * (ys - my)).sum() / var if var > 1e-12 else 0.0
-        out[i] = my + slope * (xo - mx)
-    return out
+    span = min(q, n)
+    lo = np.clip(np.floor(x_out - (span - 1) / 2), 0, n - span).astype(int)
+    idx = lo[:, None] + np.arange(span)[None, :]
+    xs, ys, ws = x[idx], y[idx], w[idx]
+    h = np.maximum(x_out - xs[:, 0], xs[:, -1] - x_out)
+    if q > n:  # a window longer than the series widens the bandwidth
+        h = h + (q - n) / 2
+    h = np.maximum(h, 1e-12) * 1.0000001
+    r = np.abs(xs - x_out[:, None]) / h[:, None]
+    tri = np.clip(1 - r ** 3, 0, None) ** 3
+    k = ws * tri
+    sw = k.sum(axis=1)
+    zero = sw <= 0  # every neighbour was down-weighted to 0: fall back to distance weights
+    if zero.any():
+        k[zero] = tri[zero]
+        sw[zero] = tri[zero].sum(axis=1)
+    mx = (k * xs).sum(axis=1) / sw
+    my = (k * ys).sum(axis=1) / sw
+    dx = xs - mx[:, None]
+    var = (k * dx * dx).sum(axis=1)
+    cov = (k * dx * (ys - my[:, None])).sum(axis=1)
+    slope = np.where(var > 1e-12, cov / np.where(var > 1e-12, var, 1.0), 0.0)
+    return my + slope * (x_out - mx)
 
 
 def _moving_average(y: np.ndarray, k: int) -> np.ndarray:
