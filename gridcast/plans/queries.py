@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import horizon_bucket, is_weekend
+from gridcast.functions.clock import slot_of
 from gridcast.functions.clock import (expected_periods as expected_period_count, naive_local,
                                       period_of_instant, settlement_to_utc, wall_clock,
                                       wall_clock_exists, local_date)
@@ -854,13 +855,16 @@ def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from gridcast.operators import sequence as sq
     inp = Inputs(spark, folder)
     z, stats = sq.scaled_filled(_series(inp), TRAIN_END)
-    w = inp.layer("sequence_windows", lambda: sq.windows(z))
     train_end = F.lit(TRAIN_END).cast("timestamp")
     last_output = F.timestamp_seconds(F.unix_seconds("origin_time") + (sq.OUTPUT_LEN - 1) * 1800)
-    train = sq.on_slot_stride(w.filter(last_output < train_end), "window_start", SEQUENCE_TRAIN_STRIDE)
-    coef = sq.fit(train)
-    test = w.filter((F.col("origin_time") >= F.lit(TEST_START).cast("timestamp"))
-                    & (F.hour("origin_time") == 0) & (F.minute("origin_time") == 0))
+    is_train = (last_output < train_end) & (slot_of(F.col("window_start")) % SEQUENCE_TRAIN_STRIDE == 0)
+    is_test = ((F.col("origin_time") >= F.lit(TEST_START).cast("timestamp"))
+               & (F.hour("origin_time") == 0) & (F.minute("origin_time") == 0))
+    # only the windows used are written: the full table would hold 432 values per row
+    w = inp.layer("sequence_model_windows",
+                  lambda: sq.windows(z).filter(is_train | is_test).withColumn("is_train", is_train))
+    coef = sq.fit(w.filter("is_train"))
+    test = w.filter(~F.col("is_train"))
     p = sq.predict(test, coef).join(stats, "feeder_id")
     p = p.select("feeder_id", "origin_time", "step",
                  F.timestamp_seconds(F.unix_seconds("origin_time") + (F.col("step") - 1) * 1800)
