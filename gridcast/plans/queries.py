@@ -23,7 +23,7 @@ from gridcast.operators.grid import holiday_dates, time_grid as grid_of
 from gridcast.operators.intervals import apply_bands, conformal_radii, interval_report as band_report
 from gridcast.operators.issue import FORECAST_COLUMNS, forecast_readiness as readiness, issue, \
     last_week_point_forecasts
-from gridcast.operators.metrics import error_by, pinball, point_metrics as metrics_of, within
+from gridcast.operators.metrics import error_by, point_metrics as metrics_of, within
 from gridcast.operators.quality import periods_per_day as periods_of, validation_report
 from gridcast.plans.inputs import Inputs
 from gridcast.sources.issued import (ISSUED_KEY, LEVEL_BANDS, QUANTILE_COLUMNS, scored_issued,
