@@ -157,9 +157,11 @@ def fill_gaps(series: DataFrame, end_exclusive: str, features=("temperature_mean
         Window.unboundedPreceding, Window.currentRow)
     means = rng.groupBy(*KEYS).agg(F.avg(target).alias("_target_mean"))
     out = rng.join(means, KEYS, "left")
+    out = out.select("*", *[F.last(c, ignorenulls=True).over(asc).alias(f"_prev_{c}") for c in features])
+    out = out.select("*", *[F.last(c, ignorenulls=True).over(desc).alias(f"_next_{c}") for c in features])
     for c in features:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(asc),
-                                           F.last(c, ignorenulls=True).over(desc), F.lit(0.0)))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_prev_{c}"), F.col(f"_next_{c}"), F.lit(0.0)))
+    out = out.drop(*[f"_{d}_{c}" for d in ("prev", "next") for c in features])
     return (out.withColumn(target, F.coalesce(F.col(target), F.col("_target_mean")))
             .drop("_target_mean"))
 

@@ -75,11 +75,15 @@ def fill_between(df: DataFrame, keys: list[str], order: str, linear: list[str],
         Window.unboundedPreceding, Window.currentRow)
     desc = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = df
-    for c in linear + stepwise:
-        point = F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("x"), F.col(c).alias("v")))
-        out = (out.withColumn(f"_prev_{c}", F.last(point, ignorenulls=True).over(asc))
-               .withColumn(f"_next_{c}", F.last(point, ignorenulls=True).over(desc)))
+    def point(c):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("x"), F.col(c).alias("v")))
+
+    # all ascending frames in one projection and all descending ones in the next, so the
+    # plan holds one window (and one sort) per direction
+    out = df.select("*", *[F.last(point(c), ignorenulls=True).over(asc).alias(f"_prev_{c}")
+                           for c in linear + stepwise])
+    out = out.select("*", *[F.last(point(c), ignorenulls=True).over(desc).alias(f"_next_{c}")
+                            for c in linear + stepwise])
     for c in linear:
         prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
         interp = prev["v"] + (nxt["v"] - prev["v"]) * (F.col(order) - prev["x"]) / (nxt["x"] - prev["x"])
