@@ -71,3 +71,22 @@ def test_backtest_needs_336_observations_and_drops_incomplete_rows(spark):
     b = backtest(series, origins)
     assert {r.origin_time for r in b.select("origin_time").distinct().collect()} == {dt.datetime(2024, 1, 10)}
     assert b.filter(F.col("y_pred").isNull() | F.col("y_true").isNull()).count() == 0
+
+
+def test_results_do_not_depend_on_other_series_or_partitioning(spark):
+    rows = _series()
+    schema = "feeder_id long, timestamp_utc timestamp, nd_mw double"
+    origins = spark.createDataFrame([(f, dt.datetime(2024, 1, d)) for f in (1, 2) for d in (10, 20)],
+                                    "feeder_id long, origin_time timestamp")
+    together = backtest(spark.createDataFrame(rows, schema), origins).filter("feeder_id = 1")
+    alone = backtest(spark.createDataFrame([r for r in rows if r[0] == 1], schema),
+                     origins.filter("feeder_id = 1"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = backtest(spark.createDataFrame(rows, schema).repartition(5), origins).filter("feeder_id = 1")
+        few_rows = few.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = sorted(alone.collect())
+    assert want and sorted(together.collect()) == want and sorted(few_rows) == want
