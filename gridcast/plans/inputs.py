@@ -52,7 +52,7 @@ class Inputs:
         row counts are kept in `ingest_report`."""
         def write(path):
             self.models["ingest_report"] = ingest_readings(self.raw("demand_readings"), path,
-                                                           f"{path}_quarantine")
+                                                           f"{path}_quarantine", mode="overwrite")
         return written_layer(self.spark, self.folder, "clean", write)
 
     @property

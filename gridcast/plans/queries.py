@@ -108,7 +108,7 @@ def load_observation_tables(spark: SparkSession, folder: str) -> DataFrame:
     the row count of each as read back by name."""
     from gridcast.sources.stores import load_observation_tables as load
     inp = Inputs(spark, folder)
-    return load(inp.processed, f"{inp.layer_folder()}/observation_tables")
+    return load(inp.processed, f"{inp.layer_folder()}/observation_tables", mode="overwrite")
 
 
 def clean_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,7 +608,8 @@ def export_forecasts_json(spark: SparkSession, folder: str) -> DataFrame:
     from gridcast.sources.stores import export_forecasts
     inp = Inputs(spark, folder)
     f = _issued_now(inp).filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS)
-    export_forecasts(f, f"{inp.layer_folder()}/forecasts_json", f"{inp.layer_folder()}/forecasts_csv")
+    export_forecasts(f, f"{inp.layer_folder()}/forecasts_json", f"{inp.layer_folder()}/forecasts_csv",
+                     mode="overwrite")
     return json_records(f, ["feeder_id", "horizon_step"])
 
 

@@ -76,12 +76,14 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return latest_revisions(parsed_readings(raw))
 
 
-def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
+def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str,
+                    mode: str = "errorifexists") -> dict:
     """Write the clean table partitioned by year and the quarantine; return row counts.
 
     The clean table keeps `arrival_seq` for checks that need arrival order.
 
-    Both outputs are overwritten, so a rerun replaces rather than duplicates.
+    With `mode="overwrite"` a rerun replaces both outputs rather than duplicating them;
+    by default an existing output is an error, so nothing is replaced unasked.
     Counts come from observations on the writing jobs, not from extra scans.
     """
     read_obs = Observation("readings_read")
@@ -92,9 +94,9 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> di
     clean = (latest_revisions(parsed).select(*CLEAN_COLUMNS, "arrival_seq")
              .withColumn("year", F.year("settlement_date"))
              .observe(written_obs, F.count(F.lit(1)).alias("n")))
-    clean.write.mode("overwrite").partitionBy("year").parquet(clean_path)
+    clean.write.mode(mode).partitionBy("year").parquet(clean_path)
     (rejected_readings(raw).observe(rejected_obs, F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode(mode).parquet(quarantine_path))
     n_read = read_obs.get["n"]
     n_rejected = rejected_obs.get["n"]
     n_written = written_obs.get["n"]

@@ -8,9 +8,11 @@ quarantine folder of the same batch. The clean table is the log read with the
 greatest `arrival_seq` winning per key (merge on read), so it equals the batch
 ingest over everything seen, whatever the batch sizes or lateness.
 
-Writes are idempotent per batch id (a replayed batch overwrites its own folder)
-and the checkpoint records which input files were consumed, so stopping and
-restarting neither loses nor repeats rows. The job keeps no streaming state:
+Each batch attempt writes to a fresh `batch_id=N/attempt=<id>` folder, and the
+checkpoint records which input files were consumed, so stopping and restarting
+neither loses nor repeats rows: a batch replayed after a failure only adds copies
+of rows already logged, which the latest-per-key merge (and a distinct read of the
+quarantine) collapses. Nothing is ever deleted. The job keeps no streaming state:
 the log is the state, so it scales with storage rather than with executor
 memory, and `compact` folds the log into one table when it grows.
 
@@ -21,6 +23,8 @@ their rows in the log, and the latest batch's row per feeder is the answer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +70,9 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return _log(spark, root, QUARANTINE)
+    """Rejected rows with their reason; copies from replayed batches count once."""
+    log = _log(spark, root, QUARANTINE)
+    return None if log is None else log.drop("batch_id", "attempt").dropDuplicates()
 
 
 def current_readiness(spark: SparkSession, root: str, feeders: DataFrame, origin: str) -> DataFrame:
@@ -96,10 +102,10 @@ def start_ingest(stream: DataFrame, root: str, readiness_origin: str | None = No
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        part = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         latest = latest_revisions(parsed_readings(batch))
-        latest.write.mode("overwrite").parquet(f"{root}/{REVISIONS}/batch_id={batch_id}")
-        rejected_readings(batch).write.mode("overwrite").parquet(
-            f"{root}/{QUARANTINE}/batch_id={batch_id}")
+        latest.write.parquet(f"{root}/{REVISIONS}/{part}")
+        rejected_readings(batch).write.parquet(f"{root}/{QUARANTINE}/{part}")
         if readiness_origin is not None:
             touched = latest.select("feeder_id").distinct()
             log = spark.read.parquet(f"{root}/{REVISIONS}").join(touched, "feeder_id", "left_semi")
@@ -110,7 +116,7 @@ def start_ingest(stream: DataFrame, root: str, readiness_origin: str | None = No
                                                                     F.col("settlement_period"))))
             r = forecast_readiness(touched, _processed_demand(clean), readiness_origin)
             (r.select("feeder_id", "n_observed", "last_observed")
-             .write.mode("overwrite").parquet(f"{root}/{READINESS}/batch_id={batch_id}"))
+             .write.parquet(f"{root}/{READINESS}/{part}"))
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/{CHECKPOINT}"))
@@ -126,7 +132,7 @@ def run_ingest(stream: DataFrame, root: str, readiness_origin: str | None = None
         raise q.exception()
 
 
-def compact(spark: SparkSession, root: str, target: str) -> None:
-    """Fold the revision log into one clean table partitioned by year."""
+def compact(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:
+    """Fold the revision log into one clean table partitioned by year at `target`."""
     (clean_table(spark, root).withColumn("year", F.year("settlement_date"))
-     .write.mode("overwrite").partitionBy("year").parquet(target))
+     .write.mode(mode).partitionBy("year").parquet(target))

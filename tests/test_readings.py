@@ -67,7 +67,7 @@ def test_ingest_writes_partitioned_table_quarantine_and_counts(spark, scratch):
     ])
     clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
     for _ in range(2):                                  # a rerun replaces, never duplicates
-        report = ingest_readings(raw, clean, quarantine)
+        report = ingest_readings(raw, clean, quarantine, mode="overwrite")
     assert report == {"rows_read": 5, "rows_rejected": 1, "rows_deduplicated": 2, "rows_written": 2}
     back = spark.read.parquet(clean)
     assert sorted(r.year for r in back.select("year").collect()) == [2023, 2024]
