@@ -14,7 +14,7 @@ Agreements are then verified on the bytes.
 
 from __future__ import annotations
 
-from functools import cmp_to_key
+from functools import cmp_to_key, partial
 from itertools import groupby
 
 import numpy as np
@@ -57,11 +57,11 @@ class Powers:
         self.down = [run(pow(b, -1, 1 << 64)) for b in BASES]
         self.codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x94D049BB133111EB))
 
-    def prefixes(self, data: np.ndarray, which: int) -> np.ndarray:
+    def prefixes(self, coded: np.ndarray, which: int) -> np.ndarray:
         """Polynomial hashes of all prefixes; the hash of a substring is a difference of two,
         divided by the power at its start."""
-        out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.up[which][:len(data)], out=out[1:])
+        out = np.zeros(len(coded) + 1, np.uint64)
+        np.cumsum(coded * self.up[which][:len(coded)], out=out[1:])
         return out
 
 
@@ -69,11 +69,11 @@ def find_anchors(data: np.ndarray, ends: np.ndarray, powers: Powers):
     """Anchors of all windows of the texts that `data` joins, each text at least LENGTH long.
 
     Returns, per run of windows with one anchor: the run's first window, its number of windows,
-    the anchor's offset from the first, its hash, and a hash of all bytes the run covers.
+    the anchor's offset from the first, and its hash.
     """
     width = LENGTH - GRAM + 1
-    first, second = powers.prefixes(data, 0), powers.prefixes(data, 1)
-    grams = mix((first[GRAM:] - first[:-GRAM]) * powers.down[0][:len(data) - GRAM + 1])
+    first = powers.prefixes(powers.codes[data], 0)
+    grams = (first[GRAM:] - first[:-GRAM]) * powers.down[0][:len(data) - GRAM + 1]
     # The position in the low bits makes the leftmost of equal grams the lowest.
     low = np.uint64(2 * BLOCK - 1)
     order = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -89,21 +89,29 @@ def find_anchors(data: np.ndarray, ends: np.ndarray, powers: Powers):
     anchor = anchor[at]
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)])
     start, n = at[new], np.diff(np.r_[new, len(at)])
-    lead = anchor[new] - start
+    return start, n, anchor[new] - start, mix(grams[anchor[new]])
+
+
+def hash_around(data: np.ndarray, start: np.ndarray, n: np.ndarray, lead: np.ndarray, powers: Powers) -> np.ndarray:
+    """A second hash of all bytes that each run of windows covers, and of where its anchor is."""
+    second = powers.prefixes(powers.codes[data], 1)
     covered = (second[start + n - 1 + LENGTH] - second[start]) * powers.down[1][start]
-    shape = mix((lead * 128 + n).astype(np.uint64))
-    return start, n, lead, grams[anchor[new]], mix(covered ^ shape)
+    return mix(covered ^ mix((lead * 128 + n).astype(np.uint64)))
 
 
-def anchor_rows(batches):
+def anchor_rows(batches, places: bool = True):
     """Anchors of all texts in blocks of bounded size; a longer text is cut into overlapping
-    parts that share no window."""
+    parts that share no window. Without `places`, only the anchors' hashes."""
     powers = Powers(2 * BLOCK)
     names = ["anchor", "around", "doc", "at", "n", "lead"]
 
     def block(parts):
         ends = np.cumsum([len(p[2]) for p in parts])
-        start, n, lead, gram, around = find_anchors(np.frombuffer(b"".join(p[2] for p in parts), np.uint8), ends, powers)
+        data = np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
+        start, n, lead, gram = find_anchors(data, ends, powers)
+        if not places:
+            return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64))], names[:1])
+        around = hash_around(data, start, n, lead, powers)
         part = np.searchsorted(ends, start, side="right")
         begins = np.r_[0, ends[:-1]]
         doc = np.array([p[0] for p in parts], np.int64)[part]
@@ -126,27 +134,24 @@ def anchor_rows(batches):
         yield block(parts)
 
 
-def prefix_hashes(data: bytes) -> list[int]:
-    out, h = [0], 0
-    for byte in data:
-        h = (h * BASES[0] + byte + 1) & MASK
-        out.append(h)
-    return out
-
-
-POWERS = [pow(BASES[0], i, 1 << 64) for i in range(2 * LENGTH + 1)]
-
-
 class Place:
     """Bytes around an anchor: their position in the corpus, the anchor's offset in them, and
-    prefix hashes from the anchor on."""
+    prefix hashes of the suffix that starts at the anchor."""
 
     __slots__ = ("doc", "at", "lead", "data", "tail", "hashes")
 
-    def __init__(self, doc: int, at: int, lead: int, data: bytes):
+    def __init__(self, doc: int, at: int, lead: int, data: bytes, hashes: memoryview | None = None):
         self.doc, self.at, self.lead, self.data = doc, at, lead, data
         self.tail = data[lead:]
-        self.hashes = prefix_hashes(self.tail)
+        self.hashes = suffix_hashes([self.tail], Powers(LENGTH))[0] if hashes is None else hashes
+
+
+def suffix_hashes(tails: list[bytes], powers: Powers) -> list[memoryview]:
+    """Polynomial hashes of all prefixes of each suffix, the empty one first."""
+    padded = np.frombuffer(b"".join(t.ljust(LENGTH, b"\0") for t in tails), np.uint8).reshape(-1, LENGTH)
+    out = np.zeros((len(tails), LENGTH + 1), np.uint64)
+    np.cumsum(powers.codes[padded] * powers.up[0][:LENGTH], axis=1, out=out[:, 1:])
+    return list(map(memoryview, out))
 
 
 def agreement(a: Place, b: Place) -> int:
@@ -216,9 +221,14 @@ def run_batch(rows) -> pa.RecordBatch:
 
 def sort_places(batches):
     """Repeated windows of places that arrive ordered by anchor."""
+    powers = Powers(LENGTH)
+
     def places():
         for batch in batches:
-            yield from zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "at", "lead", "data")))
+            rows = list(zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "at", "lead", "data"))))
+            if rows:
+                hashes = suffix_hashes([data[lead:] for *_, lead, data in rows], powers)
+                yield from ((*row, own) for row, own in zip(rows, hashes))
 
     out = []
     for _, group in groupby(places(), key=lambda row: row[0]):
@@ -261,8 +271,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """Runs of repeated windows in `docs(doc_id, text)`: `doc`, `at` (see OFFSET_BITS), `n`."""
     texts = keyed(docs).where(F.length("data") >= LENGTH)
+    shared = stored(texts.mapInArrow(partial(anchor_rows, places=False), "anchor long").groupBy("anchor")
+                    .agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor"))
     anchors = texts.mapInArrow(anchor_rows, "anchor long, around long, doc long, at long, n int, lead int")
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
     places = stored(anchors.join(shared, "anchor"))
     copies, first = not_first(places, ["anchor", "around"])
 
