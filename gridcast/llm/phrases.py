@@ -18,22 +18,22 @@ from gridcast.llm.batches import prepare_texts
 HASHES = 64
 
 
-def parse_phrases(text: str) -> set[str]:
-    """The phrases of a text. A last string seen before adds nothing."""
-    seen: set[str] = set()
+def parse_phrases(data: bytes) -> set[bytes]:
+    """The phrases of a text's UTF-8 bytes. A last string seen before adds nothing."""
+    seen: set[bytes] = set()
     start = 0
-    for end in range(1, len(text) + 1):
-        phrase = text[start:end]
+    for end in range(1, len(data) + 1):
+        phrase = data[start:end]
         if phrase not in seen:
             seen.add(phrase)
             start = end
     return seen
 
 
-def minimum_hashes(phrases: set[str], hashes: int = HASHES) -> np.ndarray:
+def minimum_hashes(phrases: set[bytes], hashes: int = HASHES) -> np.ndarray:
     """The `hashes` smallest 31-bit hashes of the phrases, in order."""
-    found = np.fromiter(map(xxhash.xxh32_intdigest, phrases), np.uint32, len(phrases)) >> np.uint32(1)
-    return np.unique(found)[:hashes].astype(np.int32)
+    found = np.sort(np.frombuffer(b"".join(map(xxhash.xxh32_digest, phrases)), ">u4") >> 1)
+    return found[np.diff(found, prepend=-1) > 0][:hashes].astype(np.int32)
 
 
 def phrase_fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -46,7 +46,7 @@ def phrase_fingerprints(docs: DataFrame, column: str = "text", name: str = "fing
 
     @F.pandas_udf("array<int>")
     def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([minimum_hashes(parse_phrases(t or "")) for t in texts])
+        return pd.Series([minimum_hashes(parse_phrases((t or "").encode())) for t in texts])
 
     return docs.withColumn(name, fingerprint(F.col(column)))
 

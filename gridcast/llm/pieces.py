@@ -31,6 +31,8 @@ class Lattices(dict):
         self.weights = [1.0 / (10 + i) ** sharpness for i in range(len(self.bytes))]
         self.byte_ids = {b[0]: i for i, b in self.bytes_pieces(model_file)}
         self.longest = max(map(len, self.ids))
+        # Ids of pieces, and -1 for strings that only begin one.
+        self.begun = {piece[:n]: -1 for piece in self.ids for n in range(1, len(piece))} | self.ids
 
     @staticmethod
     def bytes_pieces(model_file: str):
@@ -41,25 +43,27 @@ class Lattices(dict):
     def __missing__(self, word: str):
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids, weights, longest = self.ids, self.weights, self.longest
-        reached, choices = [1.0], [()]
-        for end in range(1, len(word) + 1):
-            total, here = 0.0, []
-            for start in range(max(0, end - longest), end):
-                piece = ids.get(word[start:end])
-                if piece is not None:
-                    total += reached[start] * weights[piece]
-                    here.append((total, start, (piece,)))
-            if word[end - 1] not in ids:  # a character of its own bytes
-                spelled = tuple(self.byte_ids[b] for b in word[end - 1].encode())
-                total += reached[end - 1] * weights[-1]
-                here.append((total, end - 1, spelled))
-            reached.append(total)
-            choices.append(here)
-            if total < 1e-150:  # only ratios of recent sums matter
-                for i in range(max(0, end - longest), end + 1):
-                    reached[i] /= total
-        self[word] = choices
+        begun, weights = self.begun, self.weights
+        reached = [1.0] + [0.0] * len(word)
+        choices: list[list] = [[] for _ in reached]
+        for start in range(len(word)):
+            here, end = reached[start], start + 1
+            piece = begun.get(word[start:end])
+            if piece is None or piece < 0:  # a character of its own bytes
+                reached[end] += here * weights[-1]
+                choices[end].append((reached[end], start, tuple(self.byte_ids[b] for b in word[start].encode())))
+            while piece is not None:
+                if piece >= 0:
+                    reached[end] += here * weights[piece]
+                    choices[end].append((reached[end], start, (piece,)))
+                end += 1
+                piece = begun.get(word[start:end]) if end <= len(word) else None
+            if here < 1e-150:  # only ratios matter, and later positions build on later sums
+                for i in range(start + 1, min(len(word), start + self.longest) + 1):
+                    if reached[i]:
+                        reached[i] /= here
+                        choices[i] = [(upto / here, at, ids) for upto, at, ids in choices[i]]
+        self[word] = choices = tuple(map(tuple, choices))
         return choices
 
     def sample(self, text: str, key: str) -> list[int]:

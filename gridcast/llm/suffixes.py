@@ -30,7 +30,7 @@ LENGTH = 100
 GRAM = 32
 BLOCK = 1 << 20
 # Different surroundings of one anchor that one task sorts; more are compared window by window.
-AT_ANCHOR = 1000
+AT_ANCHOR = 100
 NO_ID = -(1 << 63)
 MASK = (1 << 64) - 1
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -253,7 +253,8 @@ def single_windows(batches):
 def not_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose keys also occur at an earlier place, and the first place of all keys."""
     place = F.struct(*[c for c in ("doc", "at", "n", "lead") if c in rows.columns])
-    first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    # Written first, so that Spark can split the join where one key has very many rows.
+    first = stored(rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
     again = rows.join(first.where("copies > 1").select(*keys, "first"), keys).where(
         (F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
     return again.select("doc", "at", F.col("n").cast("long").alias("n")), first
@@ -278,7 +279,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     copies, first = not_first(places, ["anchor", "around"])
 
     # One place of each surroundings is left; anchors with only one are done.
-    first = stored(first.select("anchor", "first.*"))
+    first = first.select("anchor", "first.*")
     kinds = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     wanted = (first.join(kinds, "anchor").groupBy("doc", F.shiftright("at", OFFSET_BITS).alias("version"))
               .agg(F.collect_list(F.struct("anchor", "at", "n", "lead", (F.col("kinds") > AT_ANCHOR).alias("crowded"))).alias("wanted")))

@@ -25,7 +25,7 @@ CELL_ROWS = 4000
 MOST_CELLS = 512
 BLOCK = 1024
 # Partners are missed only if they lie this many standard deviations across a cell's border.
-DEVIATIONS = 4.0
+DEVIATIONS = 3.0
 
 
 def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:

@@ -21,7 +21,7 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("crowded", [1000, 2])
+@pytest.mark.parametrize("crowded", [100, 2])
 def test_removal_equals_brute_force(spark, texts, monkeypatch, crowded):
     monkeypatch.setattr(suffixes, "AT_ANCHOR", crowded)
     rows = [(i, t) for i, t in enumerate(texts)]
