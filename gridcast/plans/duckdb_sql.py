@@ -584,8 +584,8 @@ GROUP BY ALL
 """
 
 BINNED_RESPONSE = f"""
-SELECT feeder_id, CAST(ceil(round(temperature_mean, 9)) AS BIGINT) AS bin_upper,
-       ceil(round(temperature_mean, 9)) - 0.5 AS bin_centre, avg(nd_mw) AS mean_nd_mw, count(*) AS n
+SELECT feeder_id, CAST(ceil(temperature_mean) AS BIGINT) AS bin_upper,
+       ceil(temperature_mean) - 0.5 AS bin_centre, avg(nd_mw) AS mean_nd_mw, count(*) AS n
 FROM ({PROCESSED_SERIES})
 WHERE nd_mw IS NOT NULL AND temperature_mean IS NOT NULL
 GROUP BY feeder_id, bin_upper, bin_centre
@@ -593,14 +593,15 @@ GROUP BY feeder_id, bin_upper, bin_centre
 
 DRIVER_CORRELATION = f"""
 SELECT feeder_id, driver,
-       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(nd_mw) > 0
-            THEN covar_samp(x, nd_mw) / (stddev_samp(x) * stddev_samp(nd_mw)) END AS correlation,
-       count(*) AS n
-FROM (SELECT feeder_id, nd_mw, unnest(['temperature_mean', 'temperature_min', 'temperature_max',
-                                       'apparent_temperature_mean']) AS driver,
-             unnest([temperature_mean, temperature_min, temperature_max, apparent_temperature_mean]) AS x
-      FROM ({PROCESSED_SERIES}))
-WHERE x IS NOT NULL AND nd_mw IS NOT NULL
+       CASE WHEN count(x) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation,
+       count(x) AS n
+FROM (SELECT feeder_id, driver, CASE WHEN nd_mw IS NOT NULL THEN x END AS x,
+             CASE WHEN x IS NOT NULL THEN nd_mw END AS y
+      FROM (SELECT feeder_id, nd_mw, unnest(['temperature_mean', 'temperature_min', 'temperature_max',
+                                             'apparent_temperature_mean']) AS driver,
+                   unnest([temperature_mean, temperature_min, temperature_max, apparent_temperature_mean]) AS x
+            FROM ({PROCESSED_SERIES})))
 GROUP BY feeder_id, driver
 """
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.grid import processed_series, regional_weather, upsample_half_hourly
-from gridcast.session import layer, layer_folder, prepare_session, read_table, written_layer
+from gridcast.session import layer, layer_folder, prepare_session, read_table, source_state, written_layer
 from gridcast.sources.holidays import holiday_calendar
 from gridcast.sources.readings import ingest_readings, parsed_readings
 from gridcast.sources.weather import station_hours
 
 
+LANDED = ["feeders", "demand_readings", "weather_payloads", "holiday_feed", "issued_forecasts"]
+
 # Fitted models of this process, by (application, folder).
 _MODELS: dict[tuple[str, str], dict] = {}
 
@@ -24,18 +26,20 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare_session(spark)
         self.folder = folder
-        self.models = _MODELS.setdefault((spark.sparkContext.applicationId, folder), {})
+        # Derived tables belong to one state of the landed files: new files, new tables.
+        self.scope = f"{folder}|{source_state(spark, folder, LANDED)}"
+        self.models = _MODELS.setdefault((spark.sparkContext.applicationId, self.scope), {})
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def layer_folder(self) -> str:
         """Where this run writes derived tables and fitted models."""
-        return layer_folder(self.spark, self.folder)
+        return layer_folder(self.spark, self.scope)
 
     def layer(self, name: str, build) -> DataFrame:
         """A derived table written once per run to the shared folder and read back."""
-        return layer(self.spark, self.folder, name, build)
+        return layer(self.spark, self.scope, name, build)
 
     @cached_property
     def feeders(self) -> DataFrame:
@@ -53,7 +57,7 @@ class Inputs:
         def write(path):
             self.models["ingest_report"] = ingest_readings(self.raw("demand_readings"), path,
                                                            f"{path}_quarantine", mode="overwrite")
-        return written_layer(self.spark, self.folder, "clean", write)
+        return written_layer(self.spark, self.scope, "clean", write)
 
     @property
     def ingest_report(self) -> dict:
@@ -83,4 +87,4 @@ class Inputs:
             p = processed_series(self.clean, self.zone_weather, self.calendar, self.feeders)
             (p.withColumn("year", F.year("timestamp_utc"))
              .write.mode("overwrite").partitionBy("year").parquet(path))
-        return written_layer(self.spark, self.folder, "processed", write).drop("year")
+        return written_layer(self.spark, self.scope, "processed", write).drop("year")

@@ -2,16 +2,17 @@
 
 Each function takes a Spark session and the folder holding the raw tables, and
 returns a lazy DataFrame with the job's documented columns. Jobs that also write
-results live in `gridcast.plans.jobs`.
+results put them beside the run's derived tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import horizon_bucket, is_weekend
-from gridcast.functions.clock import slot_of
 from gridcast.functions.clock import (expected_periods as expected_period_count, naive_local,
                                       period_of_instant, settlement_to_utc, wall_clock,
                                       wall_clock_exists, local_date)
@@ -42,7 +43,7 @@ ISSUE_MODEL, ISSUE_MODEL_VERSION = bl.LAST_WEEK, "1.0.0"
 FOLD_TRAIN_START, FOLD_FIRST_MONTH, FOLD_LAST_MONTH = "2023-01-01", "2024-07-01", "2025-06-01"
 TRIM_START, TRIM_END = "2024-01-01", "2024-12-31"
 # Random search: trials and the tree budget of each trial.
-TUNING_TRIALS, TUNING_MAX_TREES = 6, 20
+TUNING_TRIALS, TUNING_MAX_TREES = 20, 20
 TEMPERATURE_DRIVERS = ["temperature_mean", "temperature_min", "temperature_max",
                        "apparent_temperature_mean"]
 
@@ -598,7 +599,7 @@ def issue_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     out = _issued_now(inp).select(*FORECAST_COLUMNS, "refusal")
     store = f"{inp.layer_folder()}/forecast_store"
     append_unique(out.filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS), f"{store}/store",
-                  f"{store}/conflicts")
+                  f"{store}/conflicts-{uuid.uuid4().hex}")
     return out
 
 
@@ -846,10 +847,6 @@ def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return arima.forecast_models(_arima_windows(Inputs(spark, folder)), ARIMA_EXOG)
 
 
-# Training windows start every 4 hours; the window table multiplies rows by 432.
-SEQUENCE_TRAIN_STRIDE = 8
-
-
 def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """96-step forecasts from each daily test origin by the ridge sequence model trained on
     windows that end before the validation half-year, with the actual load."""
@@ -858,7 +855,7 @@ def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
     z, stats = sq.scaled_filled(_series(inp), TRAIN_END)
     train_end = F.lit(TRAIN_END).cast("timestamp")
     last_output = F.timestamp_seconds(F.unix_seconds("origin_time") + (sq.OUTPUT_LEN - 1) * 1800)
-    is_train = (last_output < train_end) & (slot_of(F.col("window_start")) % SEQUENCE_TRAIN_STRIDE == 0)
+    is_train = last_output < train_end
     is_test = ((F.col("origin_time") >= F.lit(TEST_START).cast("timestamp"))
                & (F.hour("origin_time") == 0) & (F.minute("origin_time") == 0))
     # only the windows used are written: the full table would hold 432 values per row

@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -57,19 +59,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one landed Parquet table `name` from `folder`, spread over the cluster."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan of fewer files than the cluster has cores (a few large files
-    may not split) so that per-row parsing runs in parallel. Scans of many files are
-    left alone and cost no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one landed Parquet table `name` from `folder`."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def source_state(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the files of landed tables: their paths, sizes and times of change."""
+    seen = hashlib.sha1()
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            found = []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+            seen.update("\n".join(sorted(found)).encode())
+    return seen.hexdigest()
 
 
 def layer_folder(spark: SparkSession, scope: str) -> str:
