@@ -46,5 +46,5 @@ def test_driver_without_pairs_keeps_its_row(spark):
 
 
 def test_bins_are_labelled_by_the_ceiling(spark):
-    s = spark.createDataFrame([(1, 1.0, 3.0), (1, 3.0, 3.0000000001)], "feeder_id long, nd_mw double, temperature_mean double")
-    assert {r.bin_upper for r in binned_response(s).collect()} == {3, 4}
+    s = spark.createDataFrame([(1, 1.0, 3.0), (1, 3.0, 3.1), (1, 2.0, 3.0000000000001)], "feeder_id long, nd_mw double, temperature_mean double")
+    assert {r.bin_upper: r.n for r in binned_response(s).collect()} == {3: 2, 4: 1}
