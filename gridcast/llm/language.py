@@ -29,7 +29,7 @@ class LanguageSettings:
     frequencies always come from all labelled documents."""
 
     features: int = 1 << 14
-    fit_rows: int = 6000
+    fit_rows: int = 3000
     epochs: int = 3
     alpha: float = 0.5
     beta: float = 1.0
@@ -143,19 +143,19 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
     def vectors(frames):
         for frame in frames:
             made = [weigh(ngram_counts(t, s.features), idf) for t in frame["text"]]
-            yield pd.DataFrame({"slots": [m[0].astype("int32") for m in made],
-                                "values": [m[1].astype("float32") for m in made],
+            yield pd.DataFrame({"slots": [m[0].astype(np.int32).tobytes() for m in made],
+                                "values": [m[1].astype(np.float32).tobytes() for m in made],
                                 "lang": frame["lang"], "hash": frame["hash"]})
 
     # A little less than the bound is drawn by hash, so the cut seldom decides who is in.
     share = min(1.0, 0.95 * s.fit_rows / total) if total > s.fit_rows else 1.0
     sample = (labelled.withColumn("hash", F.xxhash64("text"))
               .where(F.pmod("hash", F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-              .mapInPandas(vectors, "slots array<int>, values array<float>, lang string, hash long")
+              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long")
               .limit(s.fit_rows).toPandas().sort_values(["hash", "lang"]))
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    rows = [(np.asarray(a), np.asarray(b, dtype=float), c)
+    rows = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), c)
             for a, b, c in zip(sample["slots"], sample["values"], labels)]
     fit = [r for i, r in enumerate(rows) if i % 3] or rows
     weights = fit_ftrl(fit, len(languages), s)
