@@ -193,7 +193,7 @@ def decode_pieces(pieces: Column, model_file: str) -> Column:
         data = pa.array(vocabulary(model_file)[1], pa.binary())
         for rows in batches:
             parts = pa.ListArray.from_arrays(rows.offsets, data.take(rows.values))
-            texts = pc.binary_slice(pc.binary_join(parts, b""), 1).cast(pa.string())
+            texts = pc.utf8_slice_codeunits(pc.binary_join(parts, b"").cast(pa.string()), 1)
             yield pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
 
     return decode(pieces)
