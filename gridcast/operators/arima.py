@@ -4,7 +4,8 @@ The hourly design (temperature, holiday and weekend flags, weekly and annual
 harmonics) is built in Spark. Each feeder's last `window_days` of hours before
 its origin form one bounded group, fitted in NumPy inside `applyInPandas`:
 
-1. ordinary least squares of load on the design gives the regression part;
+1. readings far outside the rest, such as unit errors, count as missing, and missing
+   hours are interpolated; least squares of load on the design gives the regression part;
 2. the regression residuals u follow (2,0,2)x(1,0,1) with a daily season of 24
    hours, estimated by Hannan and Rissanen (1982): a long autoregression of u
    gives innovation estimates e, then u_t is regressed on the non-seasonal and
@@ -27,6 +28,7 @@ SEASON = 24
 AR_LAGS = [1, 2, SEASON, SEASON + 1, SEASON + 2]      # (1 - a1 B - a2 B^2)(1 - A B^24)
 MA_LAGS = [1, 2, SEASON, SEASON + 1, SEASON + 2]      # (1 + b1 B + b2 B^2)(1 + C B^24)
 LONG_AR = 2 * SEASON + 2
+OUTLIER = 15.0
 Z80, Z95 = 1.2815515655446004, 1.959963984540054
 
 FIT_SCHEMA = ("feeder_id bigint, origin_time timestamp, n_obs int, terms array<string>, "
@@ -45,9 +47,25 @@ def _fill(y: np.ndarray) -> np.ndarray:
     return s.interpolate(limit_direction="both").to_numpy() if s.notna().any() else np.zeros(len(y))
 
 
+def without_outliers(X: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """y with NaN for readings over OUTLIER scaled median absolute deviations away, first from
+    the median, then from a regression on X fitted without them."""
+    fitted = np.full(len(y), np.nanmedian(y) if np.isfinite(y).any() else 0.0)
+    for _ in range(2):
+        off = np.abs(y - fitted)
+        spread = 1.4826 * np.nanmedian(off) if np.isfinite(off).any() else 0.0
+        if spread == 0:
+            break
+        y = np.where(off <= OUTLIER * spread, y, np.nan)
+        known = np.isfinite(y)
+        beta, *_ = np.linalg.lstsq(X[known], y[known], rcond=None)
+        fitted = X @ beta
+    return y
+
+
 def fit_arma_errors(X: np.ndarray, y: np.ndarray) -> dict:
     """Regression coefficients, ARMA coefficients and innovation variance."""
-    y = _fill(y)
+    y = _fill(without_outliers(X, y))
     beta, *_ = np.linalg.lstsq(X, y, rcond=None)
     u = y - X @ beta
     n = len(u)

@@ -827,10 +827,11 @@ ARIMA_EXOG = ["temperature_mean", "is_bank_holiday", "is_weekend",
 
 def _arima_windows(inp: Inputs) -> DataFrame:
     from gridcast.operators import arima
-    design = ft.fourier_features(_hourly(inp.processed), time_col="hour_utc", step_seconds=3600,
-                                 spec=ft.HOURLY_FOURIER)
-    return arima.windows(design.select("feeder_id", "hour_utc", "nd_mw", *ARIMA_EXOG),
-                         ARIMA_WINDOW_DAYS, ARIMA_HORIZON_HOURS)
+    known = ["temperature_mean", "is_bank_holiday", "is_weekend"]
+    windowed = arima.windows(_hourly(inp.processed).select("feeder_id", "hour_utc", "nd_mw", *known),
+                             ARIMA_WINDOW_DAYS, ARIMA_HORIZON_HOURS)
+    # harmonics come last, so that hours without load have them too
+    return ft.fourier_features(windowed, time_col="hour_utc", step_seconds=3600, spec=ft.HOURLY_FOURIER)
 
 
 def seasonal_arima_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,18 @@ def test_arma_errors_recover_regression_and_ar_terms():
     assert np.all(np.diff(se) >= -1e-12) and se[0] > 0
 
 
+def test_one_unit_error_hardly_moves_the_arma_forecast():
+    t = np.arange(24 * 60)
+    season = np.column_stack([np.ones(len(t)), np.sin(2 * np.pi * t / 24)])
+    y = 100 + 30 * season[:, 1] + np.random.default_rng(3).normal(size=len(t))
+    wrong = y.copy()
+    wrong[-30] *= 1000  # made-up reading in the wrong unit
+    clean, robust = (arima.forecast_arma(arima.fit_arma_errors(season, v), season[:48])[0] for v in (y, wrong))
+    assert np.abs(clean - robust).max() < 1.5
+    constant = arima.fit_arma_errors(season, np.full(len(t), 5.0))
+    assert np.allclose(arima.forecast_arma(constant, season[:48])[0], 5.0)
+
+
 def test_stl_parts_sum_to_input_and_find_the_season():
     n = 48 * 30
     t = np.arange(n)
