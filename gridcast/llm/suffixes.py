@@ -31,6 +31,9 @@ GRAM = 32
 BLOCK = 1 << 20
 # Different surroundings of one anchor that one task sorts; more are compared window by window.
 AT_ANCHOR = 100
+# Tasks that share the surroundings of one crowded anchor, and windows that each remembers.
+TASKS_PER_ANCHOR = 16
+HELD_WINDOWS = 200_000
 NO_ID = -(1 << 63)
 MASK = (1 << 64) - 1
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -240,14 +243,42 @@ def sort_places(batches):
 
 
 def single_windows(batches):
-    """The 128-bit hash and position of every window of places with crowded anchors."""
+    """The 128-bit hash and position of every window of places with crowded anchors.
+
+    Of equal windows that a task meets, only the first place is passed on as `window`; the others
+    are known to repeat and come out as finished runs, with a null `window`. The memory of places
+    is emptied when it is full, which only passes more windows on.
+    """
+    first: dict[bytes, tuple[int, int]] = {}
+
+    def rows(found):
+        columns = list(zip(*found)) if found else [()] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.binary()), *[pa.array(c, pa.int64()) for c in columns[1:]]], ["window", *RUNS])
+
+    def emptied():
+        out = rows([(window, *here, 1) for window, here in first.items()])
+        first.clear()
+        return out
+
     for batch in batches:
-        rows = [(xxhash.xxh3_128_digest(data[i:i + LENGTH]), doc, at + i)
-                for doc, at, data in zip(*(batch[c].to_pylist() for c in ("doc", "at", "data")))
-                for i in range(len(data) - LENGTH + 1)]
-        columns = list(zip(*rows)) if rows else [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()),
-                                          pa.array(columns[2], pa.int64())], ["window", "doc", "at"])
+        again = []
+        for doc, at, data in zip(*(batch[c].to_pylist() for c in ("doc", "at", "data"))):
+            for i in range(len(data) - LENGTH + 1):
+                here = (doc, at + i)
+                window = xxhash.xxh3_128_digest(data[i:i + LENGTH])
+                held = first.setdefault(window, here)
+                if held == here:
+                    continue
+                first[window], later = min(held, here), max(held, here)
+                if again and again[-1][1] == later[0] and again[-1][2] + again[-1][3] == later[1]:
+                    again[-1][3] += 1
+                else:
+                    again.append([None, *later, 1])
+        yield rows(again)
+        if len(first) >= HELD_WINDOWS:
+            yield emptied()
+    yield emptied()
 
 
 def not_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -291,9 +322,13 @@ def repeats(docs: DataFrame) -> DataFrame:
                 "w.crowded"))
     sorted_runs = (around.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(sort_places, "doc long, at long, n long"))
-    windows = stored(around.where("crowded").mapInArrow(single_windows, "window binary, doc long, at long"))
-    crowded_runs, _ = not_first(windows.withColumn("n", F.lit(1)), ["window"])
-    return copies.unionByName(sorted_runs).unionByName(crowded_runs)
+    # Equal windows have equal anchors. A crowded anchor is dealt to several tasks, and each passes
+    # on one place per window, so that few rows are left to compare between tasks.
+    windows = stored(around.where("crowded").repartition("anchor", F.pmod(F.xxhash64("doc"), F.lit(TASKS_PER_ANCHOR)))
+                     .mapInArrow(single_windows, "window binary, doc long, at long, n long"))
+    crowded_runs, _ = not_first(windows.where("window is not null"), ["window"])
+    return (copies.unionByName(sorted_runs).unionByName(crowded_runs)
+            .unionByName(windows.where("window is null").select(*RUNS)))
 
 
 # Joins runs of windows, in order, into byte spans (start, end) that don't touch.
