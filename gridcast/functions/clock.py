@@ -8,6 +8,8 @@ keeps every conversion right across clock changes. Instants are `TIMESTAMP`
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,16 @@ def local_midnight(date: Column, zone: str = LOCAL_ZONE) -> Column:
                             F.lit(0), F.lit(0), F.lit(0), F.lit(zone))
 
 
-def instant_from_seconds(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
 def slot_of(ts: Column, step_seconds: int = STEP_SECONDS) -> Column:
     """Whole steps since the epoch; the integer time key of a regular grid."""
     return F.floor(F.unix_seconds(ts) / step_seconds).cast("long")
 
 
+def slot_at(utc: str, step_seconds: int = STEP_SECONDS) -> int:
+    """The slot of a UTC date or time given as text."""
+    return int(datetime.fromisoformat(utc).replace(tzinfo=timezone.utc).timestamp()) // step_seconds
+
+
 def instant_of_slot(slot: Column, step_seconds: int = STEP_SECONDS) -> Column:
     return F.timestamp_seconds(slot * step_seconds)
 

@@ -254,8 +254,3 @@ def feature_role(name: str) -> str:
 def feature_roles(features: DataFrame) -> DataFrame:
     rows = [(c, feature_role(c)) for c in features.columns]
     return features.sparkSession.createDataFrame(rows, "column_name string, role string")
-
-
-def model_columns(features: DataFrame) -> list[str]:
-    """Columns a model reads: every role but key, time and flag."""
-    return [c for c in features.columns if feature_role(c) in ("target", "origin", "target_time")]

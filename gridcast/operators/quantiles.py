@@ -1,12 +1,13 @@
 """Exact order statistics per group without holding a group in one task.
 
 `percentile` collects every value of a group into one buffer, which fails for a
-group that holds a large share of the rows. Here a bounded sketch
-(`percentile_approx` on a fixed grid of fractions) brackets each wanted rank, one
-more pass counts the values below the bracket exactly, and only the values inside
-the bracket (a fixed, small fraction of the group, deduplicated by value) are
-ranked. A bracket that misses its rank is detected and that group alone is ranked
-in full, so the result is always exact.
+group that holds a large share of the rows. Here the values are read twice. A
+bounded sketch (`percentile_approx` on a fixed grid of fractions) first brackets
+each wanted rank; the brackets are a small table, written before they are used.
+The second pass counts the values below each bracket and the distinct values
+inside it. The inside is then cut into bins of equal width, the bins' counts show
+which of them holds the rank, and only the values of that bin are ranked. The
+brackets are ten times as wide as the sketch's error bound, so the result is exact.
 
 Positions are 0-based fractional ranks `r` among the group's sorted non-null
 values; the result interpolates linearly between ranks floor(r) and ceil(r).
@@ -19,8 +20,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import cut_lineage
+
 SKETCH_GRID = 1000
 SKETCH_ACCURACY = 10000
+BINS = 1024
+# Most brackets (groups times positions, under 100 bytes each) that are broadcast.
+BROADCAST_BRACKETS = 100_000
 
 
 def at_fraction(p: float) -> Callable[[Column], Column]:
@@ -28,12 +34,9 @@ def at_fraction(p: float) -> Callable[[Column], Column]:
     return lambda n: F.lit(float(p)) * (n - 1)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    positions: dict[str, Callable[[Column], Column]],
-                    grid: int = SKETCH_GRID, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """One row per group: keys, `n` (non-null count) and one column per position name."""
-    v = F.col(value)
-    data = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
+def _brackets(data: DataFrame, keys: list[str], positions: dict[str, Callable[[Column], Column]],
+              grid: int, accuracy: int) -> DataFrame:
+    """Per group and position: the ranks to interpolate between and values around them."""
     fractions = [i / grid for i in range(grid + 1)]
     stats = data.groupBy(*keys).agg(
         F.count("_v").alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
@@ -51,39 +54,44 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
         targets.append(F.struct(F.lit(name).alias("_name"), pos.alias("_pos"),
                                 lo_rank.cast("long").alias("_r0"), hi_rank.cast("long").alias("_r1"),
                                 lo.alias("_lo"), hi.alias("_hi")))
-    t = stats.select(*keys, "n", F.inline(F.array(*targets)))
+    return stats.select(*keys, "n", F.inline(F.array(*targets)))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str,
+                    positions: dict[str, Callable[[Column], Column]],
+                    grid: int = SKETCH_GRID, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """One row per group: keys, `n` (non-null count) and one column per position name."""
+    v = F.col("_v")
+    data = df.select(*keys, F.col(value).alias("_v")).filter(v.isNotNull())
+    t = cut_lineage(_brackets(data, keys, positions, grid, accuracy))
+    if t.count() <= BROADCAST_BRACKETS:
+        t = F.broadcast(t)
     gk = keys + ["_name"]
-    # exact count below each bracket, and the bracket's distinct values with counts
-    joined = data.join(t.select(*gk, "_lo", "_hi"), keys)
-    below = joined.groupBy(*gk).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    picked = _pick(inside, below, t, gk)
-    ok = picked.filter(F.col("_v0").isNotNull() & F.col("_v1").isNotNull())
-    # groups whose bracket missed the rank (not expected): rank them in full
-    missed = t.join(ok.select(*gk), gk, "left_anti")
-    full = (data.join(missed.select(*gk), keys)
-            .groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    none_below = missed.select(*gk, F.lit(0).cast("long").alias("_below"))
-    rescued = _pick(full, none_below, missed, gk)
-    result = ok.unionByName(rescued)
-    value_col = F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))
-    result = result.select(*keys, "n", "_name", value_col.alias("_q"))
-    return (result.groupBy(*keys, "n").pivot("_name", list(positions)).agg(F.first("_q")))
-
-
-def _pick(counted: DataFrame, below: DataFrame, targets: DataFrame, gk: list[str]) -> DataFrame:
-    """Values at ranks _r0 and _r1 from (value, count) rows ranked within each group."""
-    w = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counted.withColumn("_cum", F.sum("_c").over(w))
-              .join(below, gk)
-              .withColumn("_first", F.col("_below") + F.col("_cum") - F.col("_c"))
-              .withColumn("_last", F.col("_below") + F.col("_cum") - 1))
-    r = ranked.join(targets.select(*gk, "n", "_pos", "_r0", "_r1"), gk)
-
-    def at(rank):
-        return F.max(F.when((F.col(rank) >= F.col("_first")) & (F.col(rank) <= F.col("_last")),
-                            F.col("_v")))
-
-    picked = r.groupBy(*gk).agg(at("_r0").alias("_v0"), at("_r1").alias("_v1"))
-    return targets.select(*gk, "n", "_pos", "_r0").join(picked, gk, "left")
+
+    # Distinct values of each bracket with their counts; all values below it count as null.
+    width = F.col("_hi") - F.col("_lo")
+    bin_of = (F.when(v < F.col("_lo"), -1).when(width > 0, F.floor((v - F.col("_lo")) / width * BINS))
+              .otherwise(0).cast("int"))
+    counted = cut_lineage(
+        data.join(t.select(*gk, "_lo", "_hi"), keys).filter(v <= F.col("_hi"))
+        .groupBy(*gk, bin_of.alias("_bin"), F.when(v >= F.col("_lo"), v).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c")))
+
+    def holds(rank):
+        return (F.col(rank) >= F.col("_first")) & (F.col(rank) <= F.col("_last"))
+
+    def with_ranks(rows, within, order, before):
+        """First and last rank of each row, from running counts in `order`."""
+        w = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        last = before + F.sum("_c").over(w) - 1
+        return rows.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    bins = with_ranks(counted.groupBy(*gk, "_bin").agg(F.sum("_c").alias("_c")), gk, "_bin", F.lit(0))
+    wanted = bins.join(t, gk).filter(holds("_r0") | holds("_r1")).select(
+        *gk, "_bin", F.col("_first").alias("_before"), "n", "_pos", "_r0", "_r1")
+    ranked = with_ranks(counted.join(wanted, gk + ["_bin"]), gk + ["_bin"], "_v", F.col("_before"))
+    picked = ranked.groupBy(*gk, "n", "_pos", "_r0").agg(
+        F.max(F.when(holds("_r0"), v)).alias("_v0"), F.max(F.when(holds("_r1"), v)).alias("_v1"))
+    q = F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))
+    return picked.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, q)).alias(name)
+                                            for name in positions])

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import horizon_bucket, is_weekend
-from gridcast.functions.clock import (expected_periods as expected_period_count, naive_local,
-                                      period_of_instant, settlement_to_utc, wall_clock,
+from gridcast.functions.clock import (expected_periods as expected_period_count, instant_of_slot, naive_local,
+                                      period_of_instant, settlement_to_utc, slot_at, wall_clock,
                                       wall_clock_exists, local_date)
 from gridcast.operators import backtest as bt
 from gridcast.operators import baselines as bl
@@ -42,8 +42,7 @@ ISSUE_ORIGIN = "2025-06-01 00:00:00"
 ISSUE_MODEL, ISSUE_MODEL_VERSION = bl.LAST_WEEK, "1.0.0"
 FOLD_TRAIN_START, FOLD_FIRST_MONTH, FOLD_LAST_MONTH = "2023-01-01", "2024-07-01", "2025-06-01"
 TRIM_START, TRIM_END = "2024-01-01", "2024-12-31"
-# Random search: trials and the tree budget of each trial.
-TUNING_TRIALS, TUNING_MAX_TREES = 20, 20
+TUNING_TRIALS = 20
 TEMPERATURE_DRIVERS = ["temperature_mean", "temperature_min", "temperature_max",
                        "apparent_temperature_mean"]
 
@@ -281,7 +280,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
-    return ft.feature_roles(_features(Inputs(spark, folder)))
+    return ft.feature_roles(ft.feature_table(Inputs(spark, folder).processed))
 
 
 def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,8 +419,8 @@ def baseline_fold_backtest(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     b = _backtest(inp)
     folds = _folds(inp.spark)
-    t = F.col("origin_time")
-    j = b.join(F.broadcast(folds), (t >= F.col("val_start")) & (t < F.col("val_end")))
+    # validation ranges are whole months, so a row's month names its fold
+    j = b.join(F.broadcast(folds), F.date_trunc("month", "origin_time") == F.col("val_start"))
     return metrics_of(j, ["fold_id", "model"], metrics=("mae", "rmse", "wape"), peak=False)
 
 
@@ -593,10 +592,15 @@ def issue_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     mismatch), issues forecasts and refusals, and appends the forecasts to the run's
     forecast store, which refuses repeated keys."""
     from gridcast.operators.issue import check_model_inputs
-    from gridcast.sources.stores import store_forecasts as append_unique
     inp = Inputs(spark, folder)
     check_model_inputs(inp.processed.columns, ISSUE_MODEL_METADATA, ISSUE_MODEL_METADATA["features"])
-    out = _issued_now(inp).select(*FORECAST_COLUMNS, "refusal")
+    return _stored(inp, _issued_now(inp))
+
+
+def _stored(inp: Inputs, issued: DataFrame) -> DataFrame:
+    """Append the forecasts among `issued` to the run's forecast store; returns all rows."""
+    from gridcast.sources.stores import store_forecasts as append_unique
+    out = issued.select(*FORECAST_COLUMNS, "refusal")
     store = f"{inp.layer_folder()}/forecast_store"
     append_unique(out.filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS), f"{store}/store",
                   f"{store}/conflicts-{uuid.uuid4().hex}")
@@ -730,17 +734,6 @@ BOOSTED_ORIGIN_STEP = 2
 BOOSTED_MODEL = "boosted_trees"
 
 
-# The tree budget of a run: the default rate 0.03 and up to 1000 trees take
-# about two seconds a tree per million samples on eight cores, so runs use a
-# faster rate and fewer trees; depth, child weight, sampling and seed are kept.
-BOOSTED_MAX_TREES, BOOSTED_STEP_SIZE = 40, 0.1
-
-
-def _boosted_params():
-    from gridcast.operators.boosted import BoostedParams
-    return BoostedParams(max_trees=BOOSTED_MAX_TREES, step_size=BOOSTED_STEP_SIZE)
-
-
 def _boosted_splits(inp: Inputs):
     from gridcast.operators import boosted as gb
     s = inp.layer("boosted_samples", lambda: gb.samples(_features(inp), origin_step=BOOSTED_ORIGIN_STEP))
@@ -754,7 +747,7 @@ def _boosted_fit(inp: Inputs):
     path = f"{inp.layer_folder()}/{key}"
     if key not in inp.models:
         train, val = _boosted_splits(inp)
-        model, meta = gb.fit(train, val, _boosted_params())
+        model, meta = gb.fit(train, val)
         gb.save(model, meta, path)
         inp.models[key] = gb.load(inp.spark, path)
     return inp.models[key]
@@ -774,6 +767,23 @@ def train_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
                                        "y_pred", F.col("y").alias("y_true"))
 
 
+def issue_trained_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues from the saved boosted model instead of last week's values: 96 banded forecasts
+    per ready feeder and a refusal for every other one. The bands come from the model's errors
+    at the daily origins of the validation half-year; the forecasts go to the forecast store."""
+    from gridcast.operators import boosted as gb
+    inp = Inputs(spark, folder)
+    model, meta = _boosted_fit(inp)
+    r = readiness(inp.feeders, _series(inp), ISSUE_ORIGIN)
+    points = gb.point_forecasts(model, meta, _features(inp), r, ISSUE_ORIGIN)
+    origins = bt.forecast_origins(inp.processed.select("feeder_id", "timestamp_utc"), TRAIN_END, TEST_START)
+    errors = gb.predict(model, gb.samples(_features(inp), origins=origins)).filter(F.col("y").isNotNull()).select(
+        F.lit(BOOSTED_MODEL).alias("model_name"), F.col("forecast_horizon").alias("horizon_step"),
+        F.abs(F.col("y") - F.col("y_pred")).alias("abs_residual"))
+    radii = inp.layer("boosted_radii", lambda: conformal_radii(errors))
+    return _stored(inp, issue(points, r, radii, BOOSTED_MODEL, ISSUE_MODEL_VERSION, ISSUE_ORIGIN))
+
+
 def compare_models_backtest(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     _, meta = _boosted_fit(inp)
@@ -792,13 +802,11 @@ def compare_models_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     """Random search over depth, child weight, rate and sampling; trials best first."""
-    from dataclasses import replace
     from gridcast.operators import boosted as gb
     inp = Inputs(spark, folder)
     s = inp.layer("tuning_samples", lambda: gb.samples(_features(inp), origin_step=4))
     train, val = gb.within_split(s, None, TRAIN_END), gb.within_split(s, TRAIN_END, TEST_START)
-    base = replace(_boosted_params(), max_trees=TUNING_MAX_TREES)
-    return gb.tune(train, val, base, n_iter=TUNING_TRIALS).orderBy("validation_rmse", "trial")
+    return gb.tune(train, val, gb.BoostedParams(), n_iter=TUNING_TRIALS).orderBy("validation_rmse", "trial")
 
 
 def model_artifacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -849,25 +857,16 @@ def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """96-step forecasts from each daily test origin by the ridge sequence model trained on
-    windows that end before the validation half-year, with the actual load."""
+    """96-step forecasts from each daily test origin by the sequence model, trained on all
+    windows that end before the validation half-year, with the actual load where there is one."""
     from gridcast.operators import sequence as sq
     inp = Inputs(spark, folder)
-    z, stats = sq.scaled_filled(_series(inp), TRAIN_END)
-    train_end = F.lit(TRAIN_END).cast("timestamp")
-    last_output = F.timestamp_seconds(F.unix_seconds("origin_time") + (sq.OUTPUT_LEN - 1) * 1800)
-    is_train = last_output < train_end
-    is_test = ((F.col("origin_time") >= F.lit(TEST_START).cast("timestamp"))
-               & (F.hour("origin_time") == 0) & (F.minute("origin_time") == 0))
-    # only the windows used are written: the full table would hold 432 values per row
-    w = inp.layer("sequence_model_windows",
-                  lambda: sq.windows(z).filter(is_train | is_test).withColumn("is_train", is_train))
-    coef = sq.fit(w.filter("is_train"))
-    test = w.filter(~F.col("is_train"))
-    p = sq.predict(test, coef).join(stats, "feeder_id")
-    p = p.select("feeder_id", "origin_time", "step",
-                 F.timestamp_seconds(F.unix_seconds("origin_time") + (F.col("step") - 1) * 1800)
-                 .alias("target_time"),
+    z, stats = sq.scaled_filled(inp.processed.select("feeder_id", "timestamp_utc", "nd_mw", "temperature_mean"),
+                                TRAIN_END)
+    blocks = inp.layer("sequence_blocks", lambda: sq.blocks(z))
+    p = sq.predict(blocks, sq.fit(blocks, slot_at(TRAIN_END)), slot_at(TEST_START)).join(stats, "feeder_id")
+    p = p.select("feeder_id", instant_of_slot(F.col("origin_slot")).alias("origin_time"), "step",
+                 instant_of_slot(F.col("origin_slot") + F.col("step") - 1).alias("target_time"),
                  (F.col("z_pred") * F.col("nd_mw_s") + F.col("nd_mw_m")).alias("y_pred"))
     actual = _series(inp).select("feeder_id", F.col("timestamp_utc").alias("target_time"),
                                  F.col("nd_mw").alias("y_true"))
