@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by spherical k-means cells and blocked cosine products.
 
 Cells are fitted on a bounded sample, and every vector belongs to the cell of its nearest
-centre. It is also shown to other cells whose centre is almost as near, since a partner may
-lie there. Inside a cell, vectors are compared in blocks of bounded size, so a cell that holds
-a large share of all rows is spread over many tasks.
+centre. It is also shown to every other cell that can hold a partner, by the triangle
+inequality, so no link is lost at a border. Inside a cell, vectors are compared in blocks of
+bounded size, so a cell that holds a large share of all rows is spread over many tasks. Vectors
+without clusters are shown to most cells; comparing them takes time with the square of their
+number.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ COSINE = 0.9
 SAMPLE = 10_000
 CELL_ROWS = 4000
 MOST_CELLS = 512
-BLOCK = 1024
-# Partners are missed only if they lie this many standard deviations across a cell's border.
-DEVIATIONS = 3.0
+BLOCK = 4096
+# Vectors of a block compared at once, which bounds the memory for their links.
+SLICE = 256
 
 
 def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -108,6 +110,8 @@ def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
     cells = int(min(MOST_CELLS, max(1, rows // CELL_ROWS), max(1, len(unit) // 8)))
     centres = spherical_kmeans(unit, cells) if len(unit) else np.zeros((1, 1))
     apart = np.linalg.norm(centres[:, None] - centres, axis=2)
+    # Linked vectors are at most this far apart, with some room for rounding.
+    reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
 
     def place(frames):
         for frame in frames:
@@ -116,19 +120,20 @@ def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
                 continue
             near = unit @ centres.T
             home = near.argmax(axis=1)
-            # Linked vectors are at most this far apart; across any one direction the distance
-            # is spread by one over the root of the dimension.
-            reach = math.sqrt(2 - 2 * cosine) * min(1.0, DEVIATIONS / math.sqrt(unit.shape[1]))
-            shown = near[np.arange(len(at)), home][:, None] - near <= reach * apart[home]
-            row, cell = np.nonzero(shown)
-            yield pd.DataFrame({"cell": cell, "home": cell == home[row],
-                                "vec_id": frame["vec_id"].to_numpy()[at][row], "unit": list(unit[row])})
-
-    placed = stored(vectors.mapInPandas(place, "cell int, home boolean, vec_id long, unit array<double>"))
-    sizes = placed.groupBy("cell").agg(
-        F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("homes"),
+            # A partner in another cell is no nearer to this home's centre than to its own, so
+            # this vector is nearer by at most the reach times the distance of the centres.
+            shown = near[np.arange(len(at)), home][:, None] - near <= reach * apart[home] + 1e-9
+            # Of two cells, the first one compares their vectors.
+            shown &= np.arange(len(centres)) <= home[:, None]
+            yield pd.DataFrame({"home": home, "cells": [np.flatnonzero(s) for s in shown],
+                                "vec_id": frame["vec_id"].to_numpy()[at], "unit": [u.tobytes() for u in unit]})
+
+    placed = stored(vectors.mapInPandas(place, "home int, cells array<int>, vec_id long, unit binary"))
+    shown = placed.select("home", F.explode("cells").alias("cell"), "vec_id", "unit")
+    sizes = shown.groupBy("cell").agg(
+        F.ceil(F.sum((F.col("home") == F.col("cell")).cast("int")) / BLOCK).cast("int").alias("homes"),
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("shows")).where("homes > 0")
-    spread = placed.join(F.broadcast(sizes), "cell")  # at most MOST_CELLS rows
+    sizes = F.broadcast(sizes)  # at most MOST_CELLS rows
 
     def block(n):
         return F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
@@ -136,27 +141,40 @@ def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
     def all_blocks(n):
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    own = spread.where("home").select("cell", block("homes").alias("row"), all_blocks("shows").alias("col"),
-                                      F.lit(True).alias("own"), "vec_id", "unit")
-    others = spread.select("cell", all_blocks("homes").alias("row"), block("shows").alias("col"),
-                           F.lit(False).alias("own"), "vec_id", "unit")
+    own = placed.withColumn("cell", F.col("home")).join(sizes, "cell").select(
+        "cell", block("homes").alias("row"), all_blocks("shows").alias("col"), F.lit(True).alias("own"),
+        "home", "vec_id", "unit")
+    others = shown.join(sizes, "cell").select(
+        "cell", all_blocks("homes").alias("row"), block("shows").alias("col"), F.lit(False).alias("own"),
+        "home", "vec_id", "unit")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         own = frame["own"].to_numpy()
         left, right = frame[own], frame[~own]
-        empty = pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
         if left.empty or right.empty:
-            return empty
-        x, y = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-        a, b = np.nonzero(np.stack(left["unit"]) @ np.stack(right["unit"]).T >= cosine)
-        other = x[a] != y[b]
-        a, b = a[other], b[other]
-        if not len(a):
-            return empty
-        ids, position = np.unique(np.concatenate([x[a], y[b]]), return_inverse=True)
-        root = ids[local_roots(position[:len(a)], position[len(a):], len(ids))]
-        counts = np.bincount(position[:len(a)], minlength=len(ids))
-        return pd.DataFrame({"vec_id": ids, "links": counts, "root": root})
+            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
+        ids, position = np.unique(frame["vec_id"].to_numpy(), return_inverse=True)
+        x, y = position[own], position[~own]
+        # Vectors of this cell meet in both orders, those of other cells only here.
+        guest = right["home"].to_numpy() != right["cell"].to_numpy()
+        u, v = (np.frombuffer(b"".join(side["unit"]), float).reshape(len(side), -1) for side in (left, right))
+        counts, ends = np.zeros(len(ids), np.int64), []
+        for start in range(0, len(x), SLICE):
+            a, b = np.nonzero(u[start:start + SLICE] @ v.T >= cosine)
+            a += start
+            other = x[a] != y[b]
+            a, b = a[other], b[other]
+            if len(a):
+                counts += np.bincount(x[a], minlength=len(ids)) + np.bincount(y[b[guest[b]]], minlength=len(ids))
+                root = local_roots(x[a], y[b], len(ids))
+                moved = np.flatnonzero(root != np.arange(len(ids)))
+                ends.append((moved, root[moved]))
+        if not ends:
+            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
+        a, b = map(np.concatenate, zip(*ends))
+        root = local_roots(a, b, len(ids))
+        linked = np.union1d(a, b)
+        return pd.DataFrame({"vec_id": ids[linked], "links": counts[linked], "root": ids[root[linked]]})
 
     return own.unionByName(others).groupBy("cell", "row", "col").applyInPandas(
         compare, "vec_id long, links long, root long")

@@ -29,6 +29,19 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert tuple(found[None]) == (None, 0, None, True)
 
 
+def test_no_link_is_lost_between_cells(spark, monkeypatch):
+    """Vectors that vary in few of their directions lie far across the borders of cells."""
+    monkeypatch.setattr(vectors, "CELL_ROWS", 200)
+    monkeypatch.setattr(vectors, "BLOCK", 300)
+    r = np.random.default_rng(4)
+    values = r.normal(size=(2000, 5)) @ r.normal(size=(5, 256))
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    found = dict(vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+                 .select("vec_id", "n_links").collect())
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    assert [found[i] for i in range(2000)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_empty_table(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
