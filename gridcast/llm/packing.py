@@ -9,10 +9,12 @@ exactly full. Full windows of one length are gathered into step groups of equal
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -31,14 +33,26 @@ WHITE_RUN = re.compile(r"\s (?:\s|\Z)")
 CACHED_WORDS = 300_000
 
 
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Strings that the tokenizer takes out of a text before it encodes the rest, and their ids."""
+    found = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["added_tokens"]
+    for token in found:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it")
+    return {token["content"]: token["id"] for token in found}
+
+
 class WordIds(dict):
     """Token ids of words with the space before them, as packed 32-bit integers; bounded."""
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, ranks_file: str, added: dict[str, int]):
         import tiktoken
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.encoder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        # The longest token wins where several start.
+        self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -50,8 +64,16 @@ class WordIds(dict):
         return array("I", self.encoder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text. Token boundaries always fall before a single space, so
-        words are looked up one by one; texts with runs of white space are encoded at once."""
+        """The ids of a whole text: those of added tokens, and of the parts between them."""
+        if not any(token in text for token in self.added):
+            return self.plain(text)
+        parts = self.cuts.split(text)
+        return b"".join(self.added[part] if i % 2 else self.plain(part) for i, part in enumerate(parts))
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens. Token boundaries always fall before a single
+        space, so words are looked up one by one; texts with runs of white space are encoded at
+        once."""
         if WHITE_RUN.search(text):
             return self.direct(text)
         words = text.split(" ")
@@ -118,15 +140,19 @@ def pack_documents(docs: DataFrame, ranks_file: str, windows: tuple[int, ...] =
     sequence's window length, and its step group (all windows of a group have one length and
     together `step_tokens` tokens).
 
+    The ids are those of the tokenizer whose `.json` file lies beside `ranks_file`, in its
+    default setting: its added tokens, such as <|endoftext|>, keep their own ids inside texts.
+
     Every task packs the documents it reads, so no text is shuffled; it holds one batch of
     documents and what waits for a window. Sequence ids depend only on the task's number and
     order, so a task that runs again gives the same rows.
     """
     prepare_texts(docs.sparkSession)
     largest = windows[-1]
+    added = added_tokens(str(Path(ranks_file).with_suffix(".json")))
 
     def pack(batches):
-        words = WordIds(ranks_file)
+        words = WordIds(ranks_file, added)
         base = TaskContext.get().partitionId() << 33
         shelf, made, ids, keys = Shelf(), 0, {}, {}
         groups = dict.fromkeys(windows, (0, 0))
