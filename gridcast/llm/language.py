@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import prepare_texts, slices
+from gridcast.llm.storage import stored
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 SLICE = 1_000_000
+HASHES = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -124,16 +126,41 @@ def document_frequencies(texts: DataFrame, features: int) -> tuple[np.ndarray, i
     return df, int(found[found.slot < 0].n.sum())
 
 
+def places_by_language(texts: dict[str, int], places: int) -> dict[str, int]:
+    """Divide `places` among languages with so many `texts`: evenly, and what a rare language
+    can't fill goes to the others. Each language gets one at least."""
+    out = {}
+    for i, (lang, n) in enumerate(sorted(texts.items(), key=lambda x: (x[1], x[0]))):
+        out[lang] = min(n, max(1, places // (len(texts) - i)))
+        places -= out[lang]
+    return out
+
+
+def draw_texts(labelled: DataFrame, places: int) -> pd.DataFrame:
+    """Up to `places` different texts of `labelled(lang, hash)`, in the order of their hash.
+    Every third text of a language is `held` back from the fit."""
+    texts = stored(labelled.select("lang", "hash").distinct())
+    counts = dict(texts.groupBy("lang").count().collect())
+    share = places_by_language(counts, places)
+    # A little more than the share is drawn, so the exact cut can be made here.
+    below = [(lang, min(HASHES, int(HASHES * (1.2 * n + 20) / counts[lang]))) for lang, n in share.items()]
+    limits = labelled.sparkSession.createDataFrame(below, "lang string, below long")
+    drawn = (texts.withColumn("order", F.pmod("hash", F.lit(HASHES))).join(F.broadcast(limits), "lang")
+             .where("order < below").select("lang", "hash", "order").toPandas().sort_values(["order", "hash"]))
+    drawn = drawn[drawn.groupby("lang").cumcount() < drawn["lang"].map(share)].sort_values(["hash", "lang"])
+    return drawn[["lang", "hash"]].assign(held=drawn.groupby("lang").cumcount() % 3 == 2)
+
+
 def train_language_model(labelled: DataFrame, settings: LanguageSettings | None = None) -> LanguageModel | None:
     """Fit on `labelled(text, lang)`. Rows without text, letters or language teach nothing.
 
-    The weights are fitted on at most `fit_rows` documents, drawn by a hash of their text, and a
-    third of them is held back to set the temperature. Returns None if no document
-    is labelled.
+    The weights are fitted on at most `fit_rows` different texts, drawn by their hash in equal
+    parts for each language, so neither copies nor a frequent language displace others. A third of
+    them is held back to set the temperature. Returns None if no document is labelled.
     """
     s = settings or LanguageSettings()
     prepare_texts(labelled.sparkSession)
-    labelled = labelled.select("text", "lang").where(
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     df, total = document_frequencies(labelled, s.features)
     if not total:
@@ -145,21 +172,19 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
             made = [weigh(ngram_counts(t, s.features), idf) for t in frame["text"]]
             yield pd.DataFrame({"slots": [m[0].astype(np.int32).tobytes() for m in made],
                                 "values": [m[1].astype(np.float32).tobytes() for m in made],
-                                "lang": frame["lang"], "hash": frame["hash"]})
-
-    # A little less than the bound is drawn by hash, so the cut seldom decides who is in.
-    share = min(1.0, 0.95 * s.fit_rows / total) if total > s.fit_rows else 1.0
-    sample = (labelled.withColumn("hash", F.xxhash64("text"))
-              .where(F.pmod("hash", F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long")
-              .limit(s.fit_rows).toPandas().sort_values(["hash", "lang"]))
+                                "lang": frame["lang"], "hash": frame["hash"], "held": frame["held"]})
+
+    drawn = labelled.sparkSession.createDataFrame(draw_texts(labelled, s.fit_rows), "lang string, hash long, held boolean")
+    sample = (labelled.join(F.broadcast(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long, held boolean")
+              .toPandas().sort_values(["hash", "lang"]))
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
     rows = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), c)
             for a, b, c in zip(sample["slots"], sample["values"], labels)]
-    fit = [r for i, r in enumerate(rows) if i % 3] or rows
+    fit = [r for r, held in zip(rows, sample["held"]) if not held]
     weights = fit_ftrl(fit, len(languages), s)
-    held = rows[::3]
+    held = [r for r, held in zip(rows, sample["held"]) if held] or rows
     scores = np.array([values @ weights[slots] for slots, values, _ in held])
     temperature = fit_temperature(scores, np.array([r[2] for r in held]))
     return LanguageModel(languages, idf, weights, temperature)
