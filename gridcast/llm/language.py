@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import prepare_texts, slices
@@ -23,6 +23,10 @@ UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 SLICE = 1_000_000
 HASHES = 1 << 31
+# Lengths in characters at which the usual scores of learned languages are measured, and the
+# share of their texts that may score below what counts as sure.
+LENGTHS = (4, 16, 64, 256, 1024)
+DOUBTFUL = 0.01
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    least_scores: dict[int, float]
 
 
 def ngram_counts(text: str, features: int) -> np.ndarray:
@@ -106,6 +111,15 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def usual_scores(rows, weights: np.ndarray, temperature: float) -> dict[int, float]:
+    """For each length, the score that all but a few of the held-back texts cut to it reach.
+    rows: (slots, values, length)."""
+    scores: dict[int, list[float]] = {}
+    for slots, values, length in rows:
+        scores.setdefault(length, []).append(softmax(values @ weights[slots] / temperature).max())
+    return {n: float(np.quantile(scores[n], DOUBTFUL, method="lower")) for n in sorted(scores)}
+
+
 def document_frequencies(texts: DataFrame, features: int) -> tuple[np.ndarray, int]:
     """In how many of all `texts` each feature occurs, and how many texts there are. Each task
     sends one row per feature it saw, whatever the number of its documents."""
@@ -156,7 +170,8 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
 
     The weights are fitted on at most `fit_rows` different texts, drawn by their hash in equal
     parts for each language, so neither copies nor a frequent language displace others. A third of
-    them is held back to set the temperature. Returns None if no document is labelled.
+    them is held back to set the temperature and the scores that count as sure. Returns None if no
+    document is labelled.
     """
     s = settings or LanguageSettings()
     prepare_texts(labelled.sparkSession)
@@ -169,15 +184,18 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
 
     def vectors(frames):
         for frame in frames:
-            made = [weigh(ngram_counts(t, s.features), idf) for t in frame["text"]]
-            yield pd.DataFrame({"slots": [m[0].astype(np.int32).tobytes() for m in made],
-                                "values": [m[1].astype(np.float32).tobytes() for m in made],
-                                "lang": frame["lang"], "hash": frame["hash"], "held": frame["held"]})
+            # Length 0 stands for the whole text; held-back texts are also cut to each length.
+            made = [(*weigh(ngram_counts(text[:n or None], s.features), idf), lang, hash_, held, n)
+                    for text, lang, hash_, held in zip(frame["text"], frame["lang"], frame["hash"], frame["held"])
+                    for n in (0, *LENGTHS) if not n or held and len(text) >= n and LETTER.search(text[:n])]
+            yield pd.DataFrame([(m[0].astype(np.int32).tobytes(), m[1].astype(np.float32).tobytes(), *m[2:]) for m in made],
+                               columns=["slots", "values", "lang", "hash", "held", "length"])
 
     drawn = labelled.sparkSession.createDataFrame(draw_texts(labelled, s.fit_rows), "lang string, hash long, held boolean")
     sample = (labelled.join(F.broadcast(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
-              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long, held boolean")
-              .toPandas().sort_values(["hash", "lang"]))
+              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long, held boolean, length int")
+              .toPandas().sort_values(["hash", "lang", "length"]))
+    cut, sample = sample[sample["length"] > 0], sample[sample["length"] == 0]
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
     rows = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), c)
@@ -187,7 +205,21 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
     held = [r for r, held in zip(rows, sample["held"]) if held] or rows
     scores = np.array([values @ weights[slots] for slots, values, _ in held])
     temperature = fit_temperature(scores, np.array([r[2] for r in held]))
-    return LanguageModel(languages, idf, weights, temperature)
+    least = usual_scores([(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), n)
+                          for a, b, n in zip(cut["slots"], cut["values"], cut["length"])], weights, temperature)
+    return LanguageModel(languages, idf, weights, temperature, least)
+
+
+def is_sure(model: LanguageModel | None, text: Column, score: Column) -> Column:
+    """Whether `score` is usual for a text of this length in a learned language.
+
+    Texts in other languages mostly score lower, the more surely the longer they are. Texts
+    shorter than every measured length pass, and so does every text if one language is learned.
+    """
+    least = F.lit(0.0)
+    for length, usual in sorted(model.least_scores.items()) if model else []:
+        least = F.when(F.length(text) >= length, usual).otherwise(least)
+    return score >= least
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

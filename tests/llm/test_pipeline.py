@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on rows with repeated and missing ids."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -29,3 +30,22 @@ def test_repeated_passages_without_ids(spark):
     assert {r.doc_id for r in left} == {None, 5} and sum(passage in r.text for r in left) == 1
     assert Counter(r.doc_id for r in left) == Counter({None: 3, 5: 1})
     assert all(r.n_chars == len(r.text) for r in left)
+
+
+def test_unlearned_languages_go_and_short_texts_stay(spark):
+    # Made-up languages of a few syllables each; the last one has no labelled text.
+    r = random.Random(3)
+    sounds = {"aa": ["ta", "ka", "mo", "ri"], "bb": ["sch", "ung", "ei", "ta"], "cc": ["eau", "oi", "que", "mo"],
+              None: ["zy", "wex", "ta", "puv", "mo"]}
+
+    def text(lang, words):
+        return " ".join("".join(r.choices(sounds[lang], k=3)) for _ in range(words))
+
+    rows = [(text(lang, r.choice([5, 30, 80])), lang) for lang in ("aa", "bb", "cc") for _ in range(150)]
+    short = [(text(lang, 2), lang) for lang in ("aa", "bb", "cc") for _ in range(20)]
+    other = [(text(None, 40), None) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, lang, "web", len(t)) for i, (t, lang) in enumerate([*rows, *short, *other])], SCHEMA)
+    kept = {x.doc_id for x in corpus_pipeline.known_language(spark, docs, None).collect()}
+    clean = len(rows) + len(short)
+    assert sum(i >= clean for i in kept) <= 1
+    assert sum(len(rows) <= i < clean for i in kept) >= 58 and sum(i < len(rows) for i in kept) >= 0.97 * len(rows)
