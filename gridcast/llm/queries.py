@@ -11,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.centroids import cluster_report
 from gridcast.llm.language import identify_language, train_language_model
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.pieces import decode_pieces, sample_pieces
+from gridcast.llm.resampling import resample_documents
+from gridcast.llm.scoring import score_texts
 from gridcast.llm.secret_scan import secret_report
 from gridcast.llm.sharding import assign_shards
 from gridcast.llm.simhash import simhash_groups
@@ -80,3 +83,19 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that occur earlier in the corpus."""
     return repeat_report(table(spark, folder, "documents"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a language model; a fifth is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    return score_texts(table(spark, folder, "documents"), ~held_out).select("*", held_out.alias("held_out"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings in 40 clusters after five rounds of k-means."""
+    return cluster_report(table(spark, folder, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A weighted draw of a tenth of all documents, favouring those that resemble the benchmark."""
+    return resample_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
