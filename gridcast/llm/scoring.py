@@ -102,10 +102,11 @@ def blocks(batches):
 def count_keys(batches):
     """How often each key occurs in all texts, in those to learn from, and in those held back."""
     for rows, keys, owner, _ in blocks(batches):
-        unique, at = np.unique(keys, return_inverse=True)
         role = np.array([r[2] for r in rows])[owner]
-        counts = [np.bincount(at, weights=role >= least, minlength=len(unique)).astype(np.int64) for least in (0, 1, 2)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (unique, *counts)], ["key", "seen", "learned", "back"])
+        for part in np.unique(role):
+            unique, n = np.unique(keys[role == part], return_counts=True)
+            counts = [n if part >= least else np.zeros(len(n), np.int64) for least in (0, 1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (unique, *counts)], ["key", "seen", "learned", "back"])
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -162,6 +163,39 @@ def weighted(df: DataFrame, prefix: str, bucket: str, weights: dict[int, list[fl
     return df.withColumns(parts).withColumn("total", F.expr(" + ".join(parts)))
 
 
+class Positions:
+    """Finds the positions of many keys at once in tables of one slot per hash; keys whose slot is
+    taken go to the next, smaller table."""
+
+    def __init__(self, keys: np.ndarray):
+        self.tables = []
+        left = np.arange(len(keys))
+        while len(left):
+            bits, multiplier = int(2 * len(left)).bit_length(), np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.tables))
+            slots = self.slots(keys[left], bits, multiplier)
+            places = np.full(1 << bits, -1, np.int64)
+            places[slots] = left
+            held = np.where(places >= 0, keys[places], NO_KEY)
+            self.tables.append((bits, multiplier, places, held))
+            left = left[places[slots] != left]
+
+    @staticmethod
+    def slots(keys, bits, multiplier):
+        mixed = keys.view(np.uint64) * multiplier
+        return ((mixed ^ (mixed >> np.uint64(29))) * multiplier >> np.uint64(64 - bits)).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted key, or -1."""
+        found, open_ = np.full(len(wanted), -1, np.int64), np.arange(len(wanted))
+        for bits, multiplier, places, held in self.tables:
+            keys = wanted[open_]
+            slots = self.slots(keys, bits, multiplier)
+            hit = held[slots] == keys
+            found[open_[hit]] = places[slots[hit]]
+            open_ = open_[~hit]
+        return found
+
+
 def add_scores(batches, keys: np.ndarray, values: np.ndarray, learned: np.ndarray):
     """Sums over the frequent keys of each text, and each text's other keys with their counts."""
     task = TaskContext.get().partitionId() << 33
@@ -171,25 +205,25 @@ def add_scores(batches, keys: np.ndarray, values: np.ndarray, learned: np.ndarra
         return pa.RecordBatch.from_arrays([pa.array(row), pa.array(key), pa.array(n), own], names)
 
     own_fields = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    positions = Positions(keys)
+    # The last entry stands for keys that are not frequent.
+    value, known = np.append(values, 0.0), np.append(learned > 0, False)
     for rows, found, owner, words in blocks(batches):
-        unique, at = np.unique(found, return_inverse=True)
-        place = np.minimum(np.searchsorted(keys, unique), max(len(keys) - 1, 0))
-        frequent = keys[place] == unique if len(keys) else np.zeros(len(unique), bool)
-        value = np.where(frequent, values[place], 0.0) if len(keys) else np.zeros(len(unique))
-        known = frequent & (learned[place] > 0) if len(keys) else frequent
+        place = positions.find(found)
         number = task + np.array([r[0] for r in rows], np.int64)
         gram, word = slice(None, len(found) - words), slice(len(found) - words, None)
 
-        def total(which, amounts, kind=float):
-            return pa.array(np.bincount(owner[which], weights=amounts[at[which]], minlength=len(rows)).astype(kind))
+        def total(which, amounts=None, kind=float):
+            weights = None if amounts is None else amounts[place[which]]
+            return pa.array(np.bincount(owner[which], weights=weights, minlength=len(rows)).astype(kind))
 
-        sums = [pa.array([r[1] for r in rows], pa.int64()), total(word, np.ones(len(unique)), np.int64), total(word, known, np.int64),
+        sums = [pa.array([r[1] for r in rows], pa.int64()), total(word, kind=np.int64), total(word, known, np.int64),
                 total(word, value), total(gram, value)]
         yield batch(number, NO_KEY + number, np.ones(len(rows), np.int64),
                     pa.StructArray.from_arrays(sums, fields=[pa.field(k, t) for k, t in own_fields.items()]))
-        rare = ~frequent[at]
-        pairs, n = np.unique(owner[rare] * len(unique) + at[rare], return_counts=True)
-        yield batch(number[pairs // len(unique)], unique[pairs % len(unique)], n.astype(np.int64),
+        unique, at = np.unique(found[place < 0], return_inverse=True)
+        pairs, n = np.unique(owner[place < 0] * len(unique) + at, return_counts=True)
+        yield batch(number[pairs // max(len(unique), 1)], unique[pairs % max(len(unique), 1)], n.astype(np.int64),
                     pa.nulls(len(pairs), pa.struct(own_fields)))
 
 
@@ -225,10 +259,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     least = F.when(is_word, all_words / FREQUENT).otherwise(all_grams / FREQUENT)
     frequent = values.where(F.col("seen") >= least).select("key", "value", "learned").toArrow()
-    keys = frequent["key"].to_numpy()
-    order = np.argsort(keys)
-    table = [keys[order], frequent["value"].to_numpy()[order], frequent["learned"].to_numpy()[order]]
-    scored = texts.mapInArrow(partial(add_scores, keys=table[0], values=table[1], learned=table[2]), """
+    keys, amounts, learned = (frequent[c].to_numpy() for c in ("key", "value", "learned"))
+    scored = texts.mapInArrow(partial(add_scores, keys=keys, values=amounts, learned=learned), """
         row long, key long, n long,
         own struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, base_score: double, score: double>""")
 

@@ -3,8 +3,8 @@
 Known forms (assignments, access keys, long hexadecimal strings) are found by pattern. Other
 secrets are found by their randomness: over every candidate string a window slides, and the
 Shannon entropy of the characters in it is kept up to date from the counts of the character
-that enters and the one that leaves. Words, numbers and other known harmless forms are
-suppressed by an allow-list.
+that enters and the one that leaves. Words, numbers, web addresses, file paths and other known
+harmless forms are suppressed by an allow-list.
 """
 
 from __future__ import annotations
@@ -30,6 +30,17 @@ CLASSES = (
 ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$",
            r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
            r"(?i)abcdefghijklm|0123456789")
+# Parts of addresses, paths and names: words, numbers, short words on their own, separators.
+READABLE = (r"[A-Z][a-z]{2,}|[a-z]{3,}|(?<![A-Za-z0-9])(?:[A-Za-z]{1,2}|[A-Z]{3,})(?![A-Za-z0-9])"
+            r"|(?<![0-9])[0-9]{1,4}(?![0-9a-z])|[+/_-]")
+# A candidate is harmless if no more than this share of it is unreadable.
+UNREADABLE = 0.2
+
+
+def is_readable(candidate: Column) -> Column:
+    """Whether a string reads like an address, a path or a name: nearly all of it is words,
+    short numbers and separators. Random strings hold few long runs of lower-case letters."""
+    return F.length(F.regexp_replace(candidate, READABLE, "")) <= F.length(candidate) * UNREADABLE
 
 
 def pattern_spans(text: Column, pattern: str, rank: int, kind: str, keep) -> Column:
@@ -52,25 +63,43 @@ def window_entropy(string: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits, of any `window` neighbouring characters.
 
     With n characters of which c are equal, entropy is log2(n) minus the mean of c*log2(c)
-    over the alphabet, so a step only changes the terms of two characters."""
+    over the alphabet, so a step only changes the terms of two characters. The string is taken
+    apart once. The counts lie side by side in a few integers, so that a step changes two fields
+    and its cost depends neither on the string's length nor on the alphabet's."""
+    width = window.bit_length()
+    fields = 63 // width
+
     def term(c):
         return F.when(c > 1, c * F.log2(c)).otherwise(F.lit(0.0))
 
-    def step(s, i):
-        enters = F.instr(F.lit(alphabet), F.substr(string, i, F.lit(1)))
-        leaves = F.when(i > window, F.instr(F.lit(alphabet), F.substr(string, i - window, F.lit(1)))).otherwise(F.lit(0))
-        less = F.when(leaves > 0, F.element_at(s["counts"], F.greatest(leaves, F.lit(1)))).otherwise(F.lit(0))
+    def count(packed, letter):
+        at = F.greatest(letter, F.lit(1)) - 1
+        return F.call_function("shiftright", F.element_at(packed, F.floor(at / fields).cast("int") + 1),
+                               (at % fields * width).cast("int")).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+
+    def changed(letter, k, by):
+        at = letter - 1
+        return F.when((letter > 0) & (F.floor(at / fields) == k), F.call_function(
+            "shiftleft", F.lit(by).cast("long"), (at % fields * width).cast("int"))).otherwise(F.lit(0).cast("long"))
+
+    def step(s, moved):
+        enters, leaves = moved["enters"], moved["leaves"]
+        less = F.when(leaves > 0, count(s["counts"], leaves)).otherwise(0)
         without = s["sum"] - term(less) + term(less - 1)
-        more = F.element_at(s["counts"], enters) - F.when(leaves == enters, 1).otherwise(0)
+        more = count(s["counts"], enters) - F.when(leaves == enters, 1).otherwise(0)
         total = without - term(more) + term(more + 1)
-        counts = F.transform(s["counts"], lambda c, k: (
-            c + F.when(k + 1 == enters, 1).otherwise(0) - F.when(k + 1 == leaves, 1).otherwise(0)))
-        best = F.when(i >= window, F.greatest(s["best"], F.log2(F.lit(float(window))) - total / window)).otherwise(s["best"])
-        return F.struct(counts.alias("counts"), total.alias("sum"), best.alias("best"))
+        counts = F.transform(s["counts"], lambda c, k: c + changed(enters, k, 1) - changed(leaves, k, 1))
+        full = s["length"] + 1 >= window
+        best = F.when(full, F.greatest(s["best"], F.log2(F.lit(float(window))) - total / window)).otherwise(s["best"])
+        return F.struct(counts.alias("counts"), total.alias("sum"), best.alias("best"), (s["length"] + 1).alias("length"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step)["best"]
+    letters = F.transform(F.split(string, ""), lambda c: F.when(c != "", F.instr(F.lit(alphabet), c)).otherwise(0))
+    letters = F.slice(letters, F.lit(1), F.length(string))
+    moves = F.filter(F.arrays_zip(letters.alias("enters"), F.concat(F.array_repeat(F.lit(0), window), letters).alias("leaves")),
+                     lambda m: m["enters"].isNotNull())
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), -(-len(alphabet) // fields)).alias("counts"), F.lit(0.0).alias("sum"),
+                     F.lit(0.0).alias("best"), F.lit(0).alias("length"))
+    return F.aggregate(moves, start, step)["best"]
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -79,7 +108,9 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     Offsets count code points of the whole text, ends are exclusive. Kinds: `assign`, `access`
     and `hex` by pattern, `entropy` for random strings that touch none of those. A null or
     empty text has none. An existing column `secrets` is replaced. `allowed` lists patterns of
-    candidates that are harmless. Rows don't depend on each other and nothing is shuffled.
+    candidates that are harmless, beside those that read like an address, a path or a name; a random
+    part that is less than a fifth of such a string goes unnoticed. Rows don't depend on each other
+    and nothing is shuffled.
     """
     prepare_session(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -90,7 +121,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     def random(alphabet, least):
         def keep(m):
-            harmless = F.lit(False)
+            harmless = is_readable(m)
             for pattern in allowed:
                 harmless = harmless | m.rlike(pattern)
             return F.when(harmless, False).otherwise(window_entropy(m, alphabet, WINDOW) >= least)
@@ -98,11 +129,11 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     added = F.concat(*[pattern_spans(text, pattern, 4, "entropy", random(alphabet, least))
                        for pattern, alphabet, least in CLASSES])
-    others = [c for c in docs.columns if c != "secrets"]
-    found = docs.select(*others, base.alias("_base"), F.array_distinct(added).alias("_added"))
-    return found.select(*others, F.array_sort(F.concat("_base", F.filter(
-        "_added", lambda a: ~F.exists("_base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))))
-    ).alias("secrets"))
+    # The input travels as one column, so that its names can't clash with those used here.
+    spans = docs.select(F.struct("*").alias("docs"), base.alias("base"), F.array_distinct(added).alias("added"))
+    found = spans.select("docs", F.array_sort(F.concat("base", F.filter(
+        "added", lambda a: ~F.exists("base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))))).alias("secrets"))
+    return found.select(*[F.col(f"docs.`{c}`") for c in docs.columns if c.lower() != "secrets"], "secrets")
 
 
 def spans_text(spans: Column) -> Column:

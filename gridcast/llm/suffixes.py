@@ -34,12 +34,11 @@ AT_ANCHOR = 100
 # Tasks that share the surroundings of one crowded anchor, and windows that each remembers.
 TASKS_PER_ANCHOR = 16
 HELD_WINDOWS = 200_000
-NO_ID = -(1 << 63)
 MASK = (1 << 64) - 1
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-# A place is ordered by doc_id, then by this number: 23 bits of the text's hash, which tell
-# texts with the same doc_id apart, and 40 bits for the byte offset.
-OFFSET_BITS = 40
+# A place is ordered by doc_id, then by this number: the text's checksum of 32 bits, which tells
+# texts with the same doc_id apart, and 31 bits for the byte offset, as many as a text can have.
+OFFSET_BITS = 31
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -291,13 +290,21 @@ def not_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     return again.select("doc", "at", F.col("n").cast("long").alias("n")), first
 
 
+def row_keys() -> tuple[Column, Column]:
+    """The number that orders a row's text, and the one that tells it from others with that number.
+
+    A text without doc_id takes 62 bits of its own hash, below all ids that aren't hugely negative;
+    the second number comes from a checksum of the text."""
+    text = F.coalesce("text", F.lit(""))
+    own = F.shiftrightunsigned(F.xxhash64(text), 2) - F.lit((1 << 63) - 1) - 1
+    return F.coalesce(F.col("doc_id").cast("long"), own), F.crc32(text.cast("binary"))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """`doc`, `place` and bytes of each row; see OFFSET_BITS."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit((1 << 23) - 1)), OFFSET_BITS).alias("place"),
-        text.cast("binary").alias("data"))
+    doc, version = row_keys()
+    return docs.select(doc.alias("doc"), F.shiftleft(version, OFFSET_BITS).alias("place"),
+                       F.coalesce("text", F.lit("")).cast("binary").alias("data"))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
@@ -347,21 +354,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     Texts are ordered by doc_id (null first); strings don't cross texts and are judged on the
     input. A null text counts as empty. Rows equal in doc_id and text count as one text and get
-    the same spans; other texts with a repeated doc_id are told apart by their hash. An existing
+    the same spans; other texts with a repeated or null doc_id are told apart by hashes. An existing
     column `repeated` is replaced, other columns are kept.
     """
     prepare_texts(docs.sparkSession)
     docs = docs.drop("repeated")
-    base = F.shiftleft(F.col("_version"), OFFSET_BITS)
-    runs = (repeats(docs.select("doc_id", "text")).groupBy(
-        F.col("doc").alias("_doc"), F.shiftright("at", OFFSET_BITS).alias("_version"))
-        .agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-        .withColumn("runs", F.transform("runs", lambda r: F.struct((r["at"] - base).alias("at"), r["n"].alias("n"))))
-        .select("_doc", "_version", F.expr(SPANS).alias("repeated")))
-    keys = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 23) - 1)).alias("_version"))
-    return keys.join(runs, ["_doc", "_version"], "left").select(
-        *docs.columns, F.coalesce("repeated", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("repeated"))
+    base = F.shiftleft("version", OFFSET_BITS)
+    runs = (repeats(docs.select("doc_id", "text")).groupBy("doc", F.shiftright("at", OFFSET_BITS).alias("version"))
+            .agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+            .withColumn("runs", F.transform("runs", lambda r: F.struct((r["at"] - base).alias("at"), r["n"].alias("n"))))
+            .select("doc", "version", F.expr(SPANS).alias("repeated")))
+    doc, version = row_keys()
+    rows = docs.select(F.struct("*").alias("docs"), doc.alias("doc"), version.alias("version"))
+    return rows.join(runs, ["doc", "version"], "left").select(
+        *[F.col(f"docs.`{c}`") for c in docs.columns],
+        F.coalesce("repeated", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("repeated"))
 
 
 def without_spans(data: Column, spans: Column) -> Column:

@@ -61,3 +61,16 @@ def test_spans_keep_whole_characters(spark):
         suffixes.whole_characters(F.col("d"), F.array(*[F.struct(F.lit(s).cast("long").alias("start"), F.lit(e).cast("long").alias("end"))
                                                        for s, e in ((0, 2), (2, 6), (4, 5), (1, 7))])).alias("s")).first()
     assert [tuple(s) for s in row.s] == [(0, 1), (3, 6), (1, 7)]
+
+
+def test_texts_without_ids_lose_only_what_repeats(spark):
+    """Made-up texts that share a passage; their own words must stay."""
+    passage = " ".join(f"shared{i}" for i in range(20))
+    docs = spark.range(20_000).selectExpr(
+        "if(id % 2 = 0, null, 7L) as doc_id", f"concat(sha2(string(id), 512), ' {passage} ', sha2(string(-id - 1), 512)) as text", "1 as doc", "2 as version")
+    found = suffixes.find_repeats(docs)
+    assert found.columns == ["doc_id", "text", "doc", "version", "repeated"]
+    start, end = 128, 128 + len(passage) + 2
+    # A few neighbouring digits agree with those of some earlier text by chance.
+    wrong = found.where(F.exists("repeated", lambda s: (s["start"] < start - 8) | (s["end"] > end + 8))).count()
+    assert wrong == 0 and found.where("size(repeated) = 1").count() == 19_999
