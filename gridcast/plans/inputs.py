@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.grid import processed_series, regional_weather, upsample_half_hourly
+from gridcast.operators.live import live_series
 from gridcast.session import layer, layer_folder, prepare_session, read_table, source_state, written_layer
 from gridcast.sources.holidays import holiday_calendar
 from gridcast.sources.readings import ingest_readings, parsed_readings
 from gridcast.sources.weather import station_hours
 
 
-LANDED = ["feeders", "demand_readings", "weather_payloads", "holiday_feed", "issued_forecasts"]
+LANDED = ["feeders", "demand_readings", "weather_payloads", "holiday_feed", "issued_forecasts",
+          "live_readings", "weather_forecasts"]
 
 # Fitted models of this process, by (application, folder).
 _MODELS: dict[tuple[str, str], dict] = {}
@@ -80,6 +82,11 @@ class Inputs:
     def calendar(self) -> DataFrame:
         return self.layer("calendar", lambda: holiday_calendar(self.raw("holiday_feed")))
 
+    @cached_property
+    def live(self) -> DataFrame:
+        """The settled series, continued by live telemetry."""
+        return self.layer("live", lambda: live_series(self.processed, self.raw("live_readings")))
+
     @cached_property
     def processed(self) -> DataFrame:
         """The processed table, written partitioned by UTC year and overwritten per run."""

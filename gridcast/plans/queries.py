@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import horizon_bucket, is_weekend
 from gridcast.functions.clock import (expected_periods as expected_period_count, instant_of_slot, naive_local,
-                                      period_of_instant, settlement_to_utc, slot_at, wall_clock,
+                                      period_of_instant, settlement_to_utc, slot_at, slot_of, wall_clock,
                                       wall_clock_exists, local_date)
 from gridcast.operators import backtest as bt
 from gridcast.operators import baselines as bl
@@ -256,7 +256,7 @@ def _features(inp: Inputs) -> DataFrame:
     def write(path):
         (ft.feature_table(inp.processed).withColumn("_year", F.year("timestamp_utc"))
          .write.mode("overwrite").partitionBy("_year").parquet(path))
-    return written_layer(inp.spark, inp.folder, "features", write).drop("_year")
+    return written_layer(inp.spark, inp.scope, "features", write).drop("_year")
 
 
 FEATURE_TABLE_COLUMNS = ["feeder_id", "timestamp_utc", "nd_mw", "demand_lag_1", "demand_lag_48",
@@ -577,6 +577,30 @@ def forecast_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return readiness(inp.feeders, _series(inp), ISSUE_ORIGIN)
 
 
+def live_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Settled demand continued by live telemetry, so that forecasts start from the latest value."""
+    return Inputs(spark, folder).live
+
+
+def _context(inp: Inputs) -> DataFrame:
+    from gridcast.operators.live import forecast_context as context_of
+    return context_of(inp.raw("weather_forecasts"), inp.feeders, inp.calendar, ISSUE_ORIGIN)
+
+
+def forecast_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast weather, local clock and holidays of the 48 hours after the issue origin, from
+    weather forecasts issued by then."""
+    return _context(Inputs(spark, folder))
+
+
+def point_in_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What late and revised readings cost: last week's values as known at each daily origin,
+    against their final versions."""
+    from gridcast.operators.point_in_time import point_in_time_errors
+    inp = Inputs(spark, folder)
+    return point_in_time_errors(inp.raw("demand_readings"), _series(inp), BACKTEST_START, BACKTEST_END)
+
+
 def _issued_now(inp: Inputs) -> DataFrame:
     r = readiness(inp.feeders, _series(inp), ISSUE_ORIGIN)
     points = last_week_point_forecasts(_series(inp), r, ISSUE_ORIGIN)
@@ -734,10 +758,24 @@ BOOSTED_ORIGIN_STEP = 2
 BOOSTED_MODEL = "boosted_trees"
 
 
-def _boosted_splits(inp: Inputs):
+def _boosted_samples(inp: Inputs) -> DataFrame:
+    """Samples for training, from readings without outliers: unit errors would decide when to stop."""
     from gridcast.operators import boosted as gb
-    s = inp.layer("boosted_samples", lambda: gb.samples(_features(inp), origin_step=BOOSTED_ORIGIN_STEP))
-    return (gb.within_split(s, None, TRAIN_END), gb.within_split(s, TRAIN_END, TEST_START))
+
+    def build():
+        outliers = ex.robust_outliers(_series(inp)).select("feeder_id", "timestamp_utc", F.lit(True).alias("_outlier"))
+        plain = inp.processed.join(outliers, ["feeder_id", "timestamp_utc"], "left").withColumn(
+            "nd_mw", F.when(F.col("_outlier").isNull(), F.col("nd_mw"))).drop("_outlier")
+        return gb.samples(ft.feature_table(plain)).filter(F.col("target_time") < F.lit(TEST_START).cast("timestamp"))
+    return inp.layer("boosted_samples", build)
+
+
+def _boosted_splits(inp: Inputs, origin_step: int = BOOSTED_ORIGIN_STEP):
+    """Training samples from every `origin_step`-th origin, and all validation samples."""
+    from gridcast.operators import boosted as gb
+    s = _boosted_samples(inp)
+    train = gb.within_split(s, None, TRAIN_END).filter(slot_of(F.col("origin_time")) % origin_step == 0)
+    return train, gb.within_split(s, TRAIN_END, TEST_START)
 
 
 def _boosted_fit(inp: Inputs):
@@ -753,6 +791,14 @@ def _boosted_fit(inp: Inputs):
     return inp.models[key]
 
 
+def boosted_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted model's validation error after every tree, up to where training stopped, and
+    the number of trees that the saved model keeps."""
+    from gridcast.operators import boosted as gb
+    inp = Inputs(spark, folder)
+    return gb.learning_curve(inp.spark, _boosted_fit(inp)[1])
+
+
 def _test_origins(inp: Inputs) -> DataFrame:
     p = inp.processed.select("feeder_id", "timestamp_utc")
     return bt.forecast_origins(p, TEST_START, BACKTEST_END, per_day=1).select("feeder_id", "origin_time")
@@ -768,14 +814,17 @@ def train_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def issue_trained_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Issues from the saved boosted model instead of last week's values: 96 banded forecasts
-    per ready feeder and a refusal for every other one. The bands come from the model's errors
-    at the daily origins of the validation half-year; the forecasts go to the forecast store."""
+    """Issues from the saved boosted model: 96 banded forecasts per ready feeder and a refusal for
+    every other one. Demand comes from the settled series continued by live telemetry up to the
+    origin, weather from the forecasts issued by then. The bands come from the model's errors at
+    the daily origins of the validation half-year; the forecasts go to the forecast store."""
     from gridcast.operators import boosted as gb
+    from gridcast.operators.live import series_around_origin
     inp = Inputs(spark, folder)
     model, meta = _boosted_fit(inp)
-    r = readiness(inp.feeders, _series(inp), ISSUE_ORIGIN)
-    points = gb.point_forecasts(model, meta, _features(inp), r, ISSUE_ORIGIN)
+    r = readiness(inp.feeders, inp.live, ISSUE_ORIGIN)
+    around = series_around_origin(inp.live, _context(inp), r, ISSUE_ORIGIN, ft.max_lookback())
+    points = gb.point_forecasts(model, meta, ft.feature_table(around), r, ISSUE_ORIGIN)
     origins = bt.forecast_origins(inp.processed.select("feeder_id", "timestamp_utc"), TRAIN_END, TEST_START)
     errors = gb.predict(model, gb.samples(_features(inp), origins=origins)).filter(F.col("y").isNotNull()).select(
         F.lit(BOOSTED_MODEL).alias("model_name"), F.col("forecast_horizon").alias("horizon_step"),
@@ -804,8 +853,7 @@ def tune_boosted_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     """Random search over depth, child weight, rate and sampling; trials best first."""
     from gridcast.operators import boosted as gb
     inp = Inputs(spark, folder)
-    s = inp.layer("tuning_samples", lambda: gb.samples(_features(inp), origin_step=4))
-    train, val = gb.within_split(s, None, TRAIN_END), gb.within_split(s, TRAIN_END, TEST_START)
+    train, val = _boosted_splits(inp, origin_step=4)
     return gb.tune(train, val, gb.BoostedParams(), n_iter=TUNING_TRIALS).orderBy("validation_rmse", "trial")
 
 
