@@ -28,29 +28,29 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ACCURACY = 10_000
 
 
-def word_runs(text: Column, shortest: int, longest: int) -> Column:
-    """All runs of `shortest` to `longest` neighbouring words, joined by one space."""
+def split_words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
-    words = F.filter(F.split(lower, BETWEEN, -1), lambda w: w != "")
+    return F.filter(F.split(lower, BETWEEN, -1), lambda w: w != "")
 
+
+def run_buckets(words: Column, shortest: int, longest: int) -> Column:
+    """The buckets of all runs of `shortest` to `longest` neighbouring words, joined by one space."""
     def runs(n):
         if n == 1:
             return words
         starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
 
-    return reduce(F.concat, [runs(n) for n in range(shortest, longest + 1)])
-
-
-def run_buckets(text: Column, shortest: int, longest: int) -> Column:
-    return F.transform(word_runs(text, shortest, longest), lambda r: (F.crc32(r.cast("binary")) % BUCKETS).cast("int"))
+    found = reduce(F.concat, [runs(n) for n in range(shortest, longest + 1)])
+    return F.transform(found, lambda r: (F.crc32(r.cast("binary")) % BUCKETS).cast("int"))
 
 
 def bucket_gains(corpus: DataFrame, target: DataFrame, shortest: int, longest: int) -> list[int]:
     """The gain of every bucket: 1000 times the natural logarithm of its share in the target
     texts over its share in the corpus, each smoothed by one, rounded down."""
     def counts(df):
-        return df.select(F.explode(run_buckets(F.col("text"), shortest, longest)).alias("bucket")).groupBy("bucket").count()
+        words = df.select(split_words(F.col("text")).alias("words"))
+        return words.select(F.explode(run_buckets(F.col("words"), shortest, longest)).alias("bucket")).groupBy("bucket").count()
 
     own, aim = counts(corpus), counts(target).withColumnRenamed("count", "aim")
     # One row per bucket at most, whatever the size of the tables.
@@ -67,10 +67,11 @@ def weigh_documents(docs: DataFrame, target: DataFrame, seed: int, shortest: int
     """Per row of `docs`: `row`, `doc_id`, `n_words`, `n_features`, `weight`, `score`, `tie`."""
     array = constant_array(bucket_gains(docs, target, shortest, longest), "bigint")
     noise = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("double")
-    text = F.col("text")
-    found = docs.select(
+    words = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"),
-        F.size(word_runs(text, 1, 1)).cast("long").alias("n_words"), run_buckets(text, shortest, longest).alias("buckets"), noise.alias("noise"))
+        split_words(F.col("text")).alias("words"), noise.alias("noise"))
+    found = words.select("row", "doc_id", "tie", "noise", F.size("words").cast("long").alias("n_words"),
+                         run_buckets(F.col("words"), shortest, longest).alias("buckets"))
     weight = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, b: total + F.get(array, b))
     return found.select(
         "row", "doc_id", "tie", "n_words", F.size("buckets").cast("long").alias("n_features"), weight.alias("weight"),
