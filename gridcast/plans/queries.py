@@ -7,6 +7,7 @@ results put them beside the run's derived tables.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from gridcast.sources.issued import (ISSUED_KEY, LEVEL_BANDS, QUANTILE_COLUMNS,
 from gridcast.sources.readings import CLEAN_COLUMNS
 from gridcast.sources.stores import json_records, metrics_long
 
+log = logging.getLogger(__name__)
+
 # Backtest origins run daily over the year before the data ends; the test half-year
 # starts in 2025; issuing happens at one fixed origin.
 BACKTEST_START, BACKTEST_END = "2024-07-01", "2025-07-01"
@@ -622,12 +625,17 @@ def issue_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(inp: Inputs, issued: DataFrame) -> DataFrame:
-    """Append the forecasts among `issued` to the run's forecast store; returns all rows."""
+    """Append the forecasts among `issued` to the run's forecast store; returns all rows.
+
+    If any key repeats, the store stays as it is, the repeated keys are written beside it and a
+    warning says where."""
     from gridcast.sources.stores import store_forecasts as append_unique
     out = issued.select(*FORECAST_COLUMNS, "refusal")
     store = f"{inp.layer_folder()}/forecast_store"
-    append_unique(out.filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS), f"{store}/store",
-                  f"{store}/conflicts-{uuid.uuid4().hex}")
+    report = f"{store}/conflicts-{uuid.uuid4().hex}"
+    repeated = append_unique(out.filter(F.col("refusal").isNull()).select(*FORECAST_COLUMNS), f"{store}/store", report).count()
+    if repeated:
+        log.warning("no forecasts were stored: %d keys repeat, listed in %s", repeated, report)
     return out
 
 

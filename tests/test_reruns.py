@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.explore import binned_response, driver_correlation
 from gridcast.plans import queries
+from gridcast.plans.inputs import Inputs
 from gridcast.sources.stores import _store_exists
 
 
@@ -24,9 +25,18 @@ def test_new_source_files_give_new_rows(spark, data_dir, scratch):
     assert 0 < after < before / 2
 
 
-def test_issuing_twice_reports_conflicts_and_appends_nothing(spark, data_dir):
-    first = queries.issue_forecasts(spark, f"{data_dir}/sf0.01").count()
-    assert queries.issue_forecasts(spark, f"{data_dir}/sf0.01").count() == first
+def test_issuing_twice_reports_conflicts_and_appends_nothing(spark, data_dir, caplog):
+    folder = f"{data_dir}/sf0.01"
+    first = queries.issue_forecasts(spark, folder)
+    store = f"{Inputs(spark, folder).layer_folder()}/forecast_store/store"
+    stored = spark.read.parquet(store).filter(F.col("model_name") == queries.ISSUE_MODEL)
+    n = stored.count()
+    assert n == first.filter("refusal is null").count() > 0
+    caplog.clear()
+    queries.issue_forecasts(spark, folder)
+    assert spark.read.parquet(store).filter(F.col("model_name") == queries.ISSUE_MODEL).count() == n
+    report = caplog.records[0].args
+    assert report[0] == n and spark.read.parquet(report[1]).count() == n
 
 
 def test_only_a_missing_path_counts_as_no_store(spark, scratch):
