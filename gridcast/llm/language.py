@@ -8,11 +8,11 @@ one temperature on labelled documents left out of the fit.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from gridcast.llm.batches import prepare_texts, slices
 from gridcast.llm.storage import stored
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SLICE = 1_000_000
 HASHES = 1 << 31
 # Lengths in characters at which the usual scores of learned languages are measured, and the
@@ -242,6 +242,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             out.append((model.languages[int(p.argmax())], float(p.max())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.select(*others, predict("text").alias("_found"))
-    return found.select(*others, "_found.lang_pred", "_found.score")
+    # The input travels as one column, so that its names can't clash with the one made here.
+    found = docs.select(F.struct("*").alias("docs"), predict("text").alias("found"))
+    others = [F.col(f"docs.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return found.select(*others, "found.lang_pred", "found.score")

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from gridcast.llm.language import LETTER, identify_language
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -49,3 +52,16 @@ def test_unlearned_languages_go_and_short_texts_stay(spark):
     clean = len(rows) + len(short)
     assert sum(i >= clean for i in kept) <= 1
     assert sum(len(rows) <= i < clean for i in kept) >= 58 and sum(i < len(rows) for i in kept) >= 0.97 * len(rows)
+
+
+def test_a_corpus_without_labels_is_kept(spark):
+    rows = [(1, "some words"), (2, "12 ½ ² Ⅷ"), (3, "北京")]
+    docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, None).collect()} == {1, 3}
+
+
+def test_texts_of_numerals_have_no_language(spark):
+    docs = documents(spark, [(1, "½ ² Ⅷ"), (2, "")]).withColumns({"found": F.lit(1), "docs": F.lit(2)})
+    found = identify_language(docs, None).collect()
+    assert {r.lang_pred for r in found} == {"und"} and found[0].found == 1
+    assert not LETTER.search("½ ² Ⅷ") and LETTER.search("é")
