@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators.explore import binned_response, driver_correlation
+from gridcast.operators.issue import FORECAST_COLUMNS
 from gridcast.plans import queries
 from gridcast.plans.inputs import Inputs
 from gridcast.sources.stores import _store_exists
@@ -26,17 +27,20 @@ def test_new_source_files_give_new_rows(spark, data_dir, scratch):
 
 
 def test_issuing_twice_reports_conflicts_and_appends_nothing(spark, data_dir, caplog):
-    folder = f"{data_dir}/sf0.01"
-    first = queries.issue_forecasts(spark, folder)
-    store = f"{Inputs(spark, folder).layer_folder()}/forecast_store/store"
-    stored = spark.read.parquet(store).filter(F.col("model_name") == queries.ISSUE_MODEL)
-    n = stored.count()
-    assert n == first.filter("refusal is null").count() > 0
-    caplog.clear()
-    queries.issue_forecasts(spark, folder)
-    assert spark.read.parquet(store).filter(F.col("model_name") == queries.ISSUE_MODEL).count() == n
-    report = caplog.records[0].args
-    assert report[0] == n and spark.read.parquet(report[1]).count() == n
+    inputs = Inputs(spark, f"{data_dir}/sf0.001")
+    # Made-up forecasts of one feeder, and a refusal, which isn't stored.
+    issued = spark.range(1, 5).select(
+        F.col("id").alias("feeder_id"), F.lit("2025-06-01").cast("timestamp").alias("forecast_created_at"),
+        F.lit("2025-06-02").cast("timestamp").alias("forecast_for"), F.lit(48).alias("horizon_step"), F.lit("made up").alias("model_name"),
+        F.lit("1").alias("model_version"), *[F.lit(1.0).alias(c) for c in FORECAST_COLUMNS[6:]],
+        F.when(F.col("id") == 4, "stale_data").alias("refusal"))
+    store = f"{inputs.layer_folder()}/forecast_store/store"
+    for expected_warnings in (0, 1):
+        queries._stored(inputs, issued)
+        assert spark.read.parquet(store).filter("model_name = 'made up'").count() == 3
+        assert len(caplog.records) == expected_warnings
+    n, report = caplog.records[0].args
+    assert n == 3 and spark.read.parquet(report).count() == 3
 
 
 def test_only_a_missing_path_counts_as_no_store(spark, scratch):
