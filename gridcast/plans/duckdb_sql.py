@@ -299,6 +299,15 @@ FROM s JOIN q USING (model_name, model_version)
 GROUP BY model_name, model_version
 """
 
+DAILY_ACCURACY = f"""
+WITH s AS (SELECT *, lower_95_mw IS NOT NULL AND upper_95_mw IS NOT NULL AS banded FROM ({ISSUED_SCORED}))
+SELECT model_name, model_version, CAST(forecast_for AS DATE) AS day, count(*) AS n,
+       avg(abs(y_true - point_forecast_mw)) AS mae, avg(point_forecast_mw - y_true) AS bias,
+       count(*) FILTER (banded) AS n_banded,
+       avg(CAST(y_true BETWEEN lower_95_mw AND upper_95_mw AS INT)) FILTER (banded) AS coverage_95
+FROM s GROUP BY ALL
+"""
+
 BASELINE_POINT_METRICS = f"""
 WITH b AS ({BASELINE_BACKTEST}),
 q AS (SELECT model, quantile_cont(y_true, 0.9) AS thr FROM b GROUP BY model)
@@ -1026,6 +1035,7 @@ BY_JOB = {
     "baseline_fold_backtest": BASELINE_FOLD_BACKTEST,
     "stream_demand_readings": CLEAN_READINGS,
     "stream_forecast_readiness": FORECAST_READINESS,
+    "stream_accuracy_monitor": DAILY_ACCURACY,
     "last_value_forecast": LAST_VALUE_FORECAST,
     "seasonal_naive_forecast": SEASONAL_NAIVE_FORECAST,
     "seasonal_average_forecast": SEASONAL_AVERAGE_FORECAST,

@@ -28,6 +28,7 @@ from gridcast.operators.issue import FORECAST_COLUMNS, forecast_readiness as rea
 from gridcast.operators.metrics import error_by, point_metrics as metrics_of, within
 from gridcast.operators.quality import periods_per_day as periods_of, validation_report
 from gridcast.plans.inputs import Inputs
+from gridcast.session import layer_folder
 from gridcast.sources.issued import (ISSUED_KEY, LEVEL_BANDS, QUANTILE_COLUMNS, scored_issued,
                                      unique_issued, with_actuals)
 from gridcast.sources.readings import CLEAN_COLUMNS
@@ -729,36 +730,47 @@ def clock_change_days(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession) -> str:
-    import uuid
-    from gridcast.session import shared_dir
-    return f"{shared_dir(spark)}/gridcast-stream/{uuid.uuid4().hex}"
+def _stream_root(inp: Inputs, name: str) -> str:
+    """Where a stream keeps its outputs and checkpoint: one place for an application and folder,
+    so that a later call goes on where the last one stopped."""
+    return f"{layer_folder(inp.spark, inp.folder)}/stream-{name}"
 
 
-def _landed_readings_stream(inp: Inputs):
+def _landed_stream(inp: Inputs, table: str) -> DataFrame:
     from gridcast.streaming.readings import readings_stream
-    path = f"{inp.folder.rstrip('/')}/demand_readings.parque[t]"
-    return readings_stream(inp.spark, path, inp.raw("demand_readings").schema)
+    return readings_stream(inp.spark, f"{inp.folder.rstrip('/')}/{table}.parque[t]", inp.raw(table).schema)
+
 
+def stream_demand_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Incremental ingest of the landed readings; the clean table once the stream caught up.
 
-def stream_demand_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental ingest of the landed readings; the clean table once the stream caught up."""
+    Name a lasting `root` to resume from its checkpoint in another application."""
     from gridcast.streaming.readings import clean_table, run_ingest
     inp = Inputs(spark, folder)
-    root = _stream_root(inp.spark)
-    run_ingest(_landed_readings_stream(inp), root)
+    root = root or _stream_root(inp, "readings")
+    run_ingest(_landed_stream(inp, "demand_readings"), root)
     return clean_table(inp.spark, root)
 
 
-def stream_forecast_readiness(spark: SparkSession, folder: str) -> DataFrame:
-    """Readiness at the issue origin, kept current batch by batch while readings stream in."""
-    from gridcast.streaming.readings import current_readiness, run_ingest
+def stream_forecast_readiness(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Readiness at the issue origin, kept current in keyed state while readings stream in."""
+    from gridcast.streaming.days import current_readiness, run_readiness
     inp = Inputs(spark, folder)
-    root = _stream_root(inp.spark)
-    run_ingest(_landed_readings_stream(inp), root, readiness_origin=ISSUE_ORIGIN)
+    root = root or _stream_root(inp, "readiness")
+    run_readiness(_landed_stream(inp, "demand_readings"), root, ISSUE_ORIGIN)
     return current_readiness(inp.spark, root, inp.feeders, ISSUE_ORIGIN)
 
 
+def stream_accuracy_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily accuracy and band coverage per model version, kept current while forecasts,
+    readings and revisions stream in."""
+    from gridcast.streaming.days import current_accuracy, run_accuracy
+    inp = Inputs(spark, folder)
+    root = root or _stream_root(inp, "accuracy")
+    run_accuracy(_landed_stream(inp, "demand_readings"), _landed_stream(inp, "issued_forecasts"), root)
+    return current_accuracy(inp.spark, root)
+
+
 # --- learned models ----------------------------------------------------------------------------
 
 # Boosted trees: train before the validation half-year, stop early inside it, test after it.

@@ -13,12 +13,7 @@ checkpoint records which input files were consumed, so stopping and restarting
 neither loses nor repeats rows: a batch replayed after a failure only adds copies
 of rows already logged, which the latest-per-key merge (and a distinct read of the
 quarantine) collapses. Nothing is ever deleted. The job keeps no streaming state:
-the log is the state, so it scales with storage rather than with executor
-memory, and `compact` folds the log into one table when it grows.
-
-When an origin is given, the same batches keep per-feeder forecast readiness
-current: every batch recomputes readiness for the feeders it touched, from
-their rows in the log, and the latest batch's row per feeder is the answer.
+the log is the state, so it scales with storage rather than with executor memory.
 """
 
 from __future__ import annotations
@@ -30,13 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.functions.clock import settlement_to_utc
-from gridcast.operators.issue import forecast_readiness, readiness_from_counts
 from gridcast.sources.readings import (CLEAN_COLUMNS, KEY, MEASURES, latest_revisions,
                                        parsed_readings, rejected_readings)
 
 REVISIONS = "revisions"
 QUARANTINE = "quarantine"
-READINESS = "readiness"
 CHECKPOINT = "checkpoint"
 
 
@@ -49,7 +42,8 @@ def readings_stream(spark: SparkSession, files: str, schema, max_files_per_trigg
     return reader.parquet(files)
 
 
-def _log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All batches of one output, or None before the first."""
     try:
         return spark.read.parquet(f"{root}/{name}")
     except Exception as e:  # nothing written yet
@@ -60,7 +54,7 @@ def _log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """The clean settlement table over every revision written so far."""
-    log = _log(spark, root, REVISIONS)
+    log = read_log(spark, root, REVISIONS)
     seq = F.col("arrival_seq")
     latest = log.groupBy(*KEY).agg(F.max(seq).alias("arrival_seq"),
                                    *[F.max_by(c, seq).alias(c) for c in MEASURES.values()])
@@ -71,52 +65,18 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame | None:
     """Rejected rows with their reason; copies from replayed batches count once."""
-    log = _log(spark, root, QUARANTINE)
+    log = read_log(spark, root, QUARANTINE)
     return None if log is None else log.drop("batch_id", "attempt").dropDuplicates()
 
 
-def current_readiness(spark: SparkSession, root: str, feeders: DataFrame, origin: str) -> DataFrame:
-    """Readiness per feeder from the latest batch that touched it; others have seen nothing."""
-    log = _log(spark, root, READINESS)
-    if log is None:
-        observed = feeders.sparkSession.createDataFrame(
-            [], "feeder_id bigint, n_observed bigint, last_observed timestamp")
-    else:
-        observed = (log.groupBy("feeder_id")
-                    .agg(F.max_by(F.struct("n_observed", "last_observed"), "batch_id").alias("_s"))
-                    .select("feeder_id", "_s.n_observed", "_s.last_observed"))
-    return readiness_from_counts(feeders, observed, origin)
-
-
-def _processed_demand(clean: DataFrame) -> DataFrame:
-    """Demand at each instant as the processed series takes it: the earlier settlement
-    date wins when a period 49 or 50 overlaps the next day."""
-    return (clean.groupBy("feeder_id", "timestamp_utc")
-            .agg(F.min_by("nd_mw", "settlement_date").alias("nd_mw")))
-
-
-def start_ingest(stream: DataFrame, root: str, readiness_origin: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+def start_ingest(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Start the incremental ingest into `root` (revision log, quarantine, checkpoint)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        batch.sparkSession.conf.set("spark.sql.session.timeZone", "UTC")
         part = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        latest = latest_revisions(parsed_readings(batch))
-        latest.write.parquet(f"{root}/{REVISIONS}/{part}")
+        latest_revisions(parsed_readings(batch)).write.parquet(f"{root}/{REVISIONS}/{part}")
         rejected_readings(batch).write.parquet(f"{root}/{QUARANTINE}/{part}")
-        if readiness_origin is not None:
-            touched = latest.select("feeder_id").distinct()
-            log = spark.read.parquet(f"{root}/{REVISIONS}").join(touched, "feeder_id", "left_semi")
-            seq = F.col("arrival_seq")
-            clean = (log.groupBy(*KEY)
-                     .agg(F.max_by("nd_mw", seq).alias("nd_mw"))
-                     .withColumn("timestamp_utc", settlement_to_utc(F.col("settlement_date"),
-                                                                    F.col("settlement_period"))))
-            r = forecast_readiness(touched, _processed_demand(clean), readiness_origin)
-            (r.select("feeder_id", "n_observed", "last_observed")
-             .write.parquet(f"{root}/{READINESS}/{part}"))
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/{CHECKPOINT}"))
@@ -124,15 +84,13 @@ def start_ingest(stream: DataFrame, root: str, readiness_origin: str | None = No
     return writer.start()
 
 
-def run_ingest(stream: DataFrame, root: str, readiness_origin: str | None = None) -> None:
+def run_ingest(stream: DataFrame, root: str) -> None:
     """Consume everything available now, then stop."""
-    q = start_ingest(stream, root, readiness_origin, available_now=True)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(start_ingest(stream, root))
 
 
-def compact(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:
-    """Fold the revision log into one clean table partitioned by year at `target`."""
-    (clean_table(spark, root).withColumn("year", F.year("settlement_date"))
-     .write.mode(mode).partitionBy("year").parquet(target))
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query to end, and pass on its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
