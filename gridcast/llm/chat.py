@@ -40,6 +40,13 @@ def is_text(part: Column) -> Column:
     return F.coalesce(part["type"], F.lit("text")) == "text"
 
 
+def joint(before: Column, part: Column) -> Column:
+    """What joins two neighbouring text parts, so that they read as their whole text escaped at
+    once: `<` and `|` from two parts would make a control string."""
+    return F.when(is_text(before) & F.endswith(before["text"], F.lit("<")) & F.startswith(part["text"], F.lit("|")),
+                  "\\").otherwise("")
+
+
 def by_type(kind: Column, values: dict, other) -> Column:
     out = F.lit(other)
     for name, value in values.items():
@@ -60,8 +67,9 @@ def format_chats(turns: DataFrame, unit_tokens: dict[str, int] | None = None) ->
     """
     prepare_session(turns.sparkSession)
     costs = UNIT_TOKENS | (unit_tokens or {})
-    body = F.array_join(F.transform("parts", lambda p: F.when(is_text(p), escape(p["text"])).otherwise(
-        by_type(p["type"], PLACEHOLDERS, OTHER))), "")
+    shown = F.filter("parts", lambda p: ~is_text(p) | (F.coalesce(p["text"], F.lit("")) != ""))
+    body = F.array_join(F.transform(shown, lambda p, i: F.when(is_text(p), F.concat(
+        joint(F.get(shown, i - 1), p), escape(p["text"]))).otherwise(by_type(p["type"], PLACEHOLDERS, OTHER))), "")
     media = F.transform(F.filter("parts", lambda p: ~is_text(p)), lambda p: F.struct(
         p["type"].alias("type"), p["uri"].alias("uri"),
         (F.coalesce(p["units"], F.lit(1)) * by_type(p["type"], costs, 1)).alias("tokens")))

@@ -75,25 +75,39 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     `component_id` (the smallest vec_id reachable, itself included) and `kept` (it is its own
     component's representative). Null, empty and zero vectors and those with null or
     non-finite components link with nothing. A row with a null vec_id links with nothing.
-    Rows that repeat a vec_id share their result, and links among them don't count. Vectors of
-    different lengths are never linked. Other columns are ignored.
+    Repeated rows count once. Rows that repeat a vec_id with another vector share their result,
+    the links of all its vectors. Vectors of different lengths are never linked. Other columns
+    are ignored.
 
-    The centres come from at most `SAMPLE` rows; all rows are then compared.
+    Equal vectors are merged before anything is compared, so a group of copies costs as much as
+    one vector. The centres come from at most `SAMPLE` rows; all different vectors are then compared.
     """
     prepare_session(vectors.sparkSession)
-    known = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null and embedding is not null")
-    total = known.groupBy(F.size("embedding").alias("width")).count().collect()
-    links = None
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
+        "embedding", lambda x: x != 0)
+    known = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite).distinct()
+    merged = stored(known.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .withColumn("node", F.monotonically_increasing_id()))
+    total = merged.groupBy(F.size("embedding").alias("width")).count().collect()
+    found = None
     for width, rows in total:
-        found = link_one_width(known.where(F.size("embedding") == width), rows, cosine)
-        links = found if links is None else links.unionByName(found)
-    if links is None:
+        part = link_one_width(merged.where(F.size("embedding") == width), rows, cosine)
+        found = part if found is None else found.unionByName(part)
+    if found is None:
         return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    links = stored(links)
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    named = counts.join(components, counts["vec_id"] == components["node"], "left").select(
+    found = stored(found)
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    members = stored(known.join(merged, "embedding").select("vec_id", "node", "first", "copies"))
+    ids = merged.select("node", "first")
+    near = (found.select("node", "root").join(ids.withColumnRenamed("first", "a"), "node")
+            .join(ids.select(F.col("node").alias("root"), F.col("first").alias("b")), "root").select("a", "b"))
+    # An id with several vectors ties their groups together.
+    tied = members.where("vec_id != first").select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
+    components = connected_components(near.unionByName(tied))
+    linked = members.join(counts, "node", "left").groupBy("vec_id").agg(
+        F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    named = linked.join(components, linked["vec_id"] == components["node"], "left").select(
         "vec_id", "n_links", "component")
     return vectors.select(F.col("vec_id").cast("long")).join(named, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -102,9 +116,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
 
 def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
-    """Partial results for vectors of one length: `vec_id`, `links` found in one block, and a
-    linked `root`."""
-    hashed = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
+    """Partial results for different vectors of one length: `node`, the `links` found in one block
+    (each counts as many as the other vector has copies), and a linked `root`."""
+    hashed = F.pmod(F.xxhash64("node"), F.lit(1_000_000))
     sample = vectors.where(hashed <= int(2e6 * SAMPLE / max(rows, 1))).select("embedding").limit(SAMPLE).toPandas()
     unit = unit_vectors(sample["embedding"])[1]
     cells = int(min(MOST_CELLS, max(1, rows // CELL_ROWS), max(1, len(unit) // 8)))
@@ -126,34 +140,36 @@ def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
             # Of two cells, the first one compares their vectors.
             shown &= np.arange(len(centres)) <= home[:, None]
             yield pd.DataFrame({"home": home, "cells": [np.flatnonzero(s) for s in shown],
-                                "vec_id": frame["vec_id"].to_numpy()[at], "unit": [u.tobytes() for u in unit]})
+                                "node": frame["node"].to_numpy()[at],
+                                "copies": frame["copies"].to_numpy()[at], "unit": [u.tobytes() for u in unit]})
 
-    placed = stored(vectors.mapInPandas(place, "home int, cells array<int>, vec_id long, unit binary"))
-    shown = placed.select("home", F.explode("cells").alias("cell"), "vec_id", "unit")
+    placed = stored(vectors.mapInPandas(place, "home int, cells array<int>, node long, copies long, unit binary"))
+    shown = placed.select("home", F.explode("cells").alias("cell"), "node", "copies", "unit")
     sizes = shown.groupBy("cell").agg(
         F.ceil(F.sum((F.col("home") == F.col("cell")).cast("int")) / BLOCK).cast("int").alias("homes"),
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("shows")).where("homes > 0")
     sizes = F.broadcast(sizes)  # at most MOST_CELLS rows
 
     def block(n):
-        return F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+        return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
 
     def all_blocks(n):
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
     own = placed.withColumn("cell", F.col("home")).join(sizes, "cell").select(
         "cell", block("homes").alias("row"), all_blocks("shows").alias("col"), F.lit(True).alias("own"),
-        "home", "vec_id", "unit")
+        "home", "node", "copies", "unit")
     others = shown.join(sizes, "cell").select(
         "cell", all_blocks("homes").alias("row"), block("shows").alias("col"), F.lit(False).alias("own"),
-        "home", "vec_id", "unit")
+        "home", "node", "copies", "unit")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         own = frame["own"].to_numpy()
         left, right = frame[own], frame[~own]
         if left.empty or right.empty:
-            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
-        ids, position = np.unique(frame["vec_id"].to_numpy(), return_inverse=True)
+            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
+        ids, first, position = np.unique(frame["node"].to_numpy(), return_index=True, return_inverse=True)
+        copies = frame["copies"].to_numpy()[first]
         x, y = position[own], position[~own]
         # Vectors of this cell meet in both orders, those of other cells only here.
         guest = right["home"].to_numpy() != right["cell"].to_numpy()
@@ -165,16 +181,17 @@ def link_one_width(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
             other = x[a] != y[b]
             a, b = a[other], b[other]
             if len(a):
-                counts += np.bincount(x[a], minlength=len(ids)) + np.bincount(y[b[guest[b]]], minlength=len(ids))
+                np.add.at(counts, x[a], copies[y[b]])
+                np.add.at(counts, y[b[guest[b]]], copies[x[a[guest[b]]]])
                 root = local_roots(x[a], y[b], len(ids))
                 moved = np.flatnonzero(root != np.arange(len(ids)))
                 ends.append((moved, root[moved]))
         if not ends:
-            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
+            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
         a, b = map(np.concatenate, zip(*ends))
         root = local_roots(a, b, len(ids))
         linked = np.union1d(a, b)
-        return pd.DataFrame({"vec_id": ids[linked], "links": counts[linked], "root": ids[root[linked]]})
+        return pd.DataFrame({"node": ids[linked], "links": counts[linked], "root": ids[root[linked]]})
 
     return own.unionByName(others).groupBy("cell", "row", "col").applyInPandas(
-        compare, "vec_id long, links long, root long")
+        compare, "node long, links long, root long")

@@ -42,6 +42,16 @@ def test_no_link_is_lost_between_cells(spark, monkeypatch):
     assert [found[i] for i in range(2000)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
+def test_a_large_group_of_copies_is_not_compared_pairwise(spark):
+    """100,000 copies of one vector beside one near and one far vector, and an id with two vectors."""
+    copies = spark.range(10, 100_010).selectExpr("id as vec_id", "array(1d, 0d, 0d) as embedding")
+    rows = [(3, [1.0, 0.1, 0.0]), (4, [0.0, 1.0, 0.0]), (4, [0.0, 0.0, 1.0]), (5, [0.0, 0.1, 1.0]), (5, [0.0, 0.1, 1.0])]
+    found = vectors.link_vectors(copies.unionByName(spark.createDataFrame(rows, copies.schema)))
+    got = {tuple(r) for r in found.where("vec_id < 12").collect()}
+    assert got == {(3, 100_000, 3, True), (4, 1, 4, True), (5, 1, 4, False), (10, 100_000, 3, False), (11, 100_000, 3, False)}
+    assert found.where("n_links = 100000 and component_id = 3").count() == 100_001
+
+
 def test_empty_table(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
