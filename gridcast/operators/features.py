@@ -166,10 +166,12 @@ def fill_gaps(series: DataFrame, end_exclusive: str, features=("temperature_mean
             .drop("_target_mean"))
 
 
-def scaling_stats(series: DataFrame, columns, end_exclusive: str) -> DataFrame:
-    """Per feeder mean and population std of each column before `end_exclusive`;
+def scaling_stats(series: DataFrame, columns, end_exclusive: str | None = None) -> DataFrame:
+    """Per feeder mean and population std of each column, before `end_exclusive` if given;
     a zero std becomes 1."""
-    train = series.filter(F.col("timestamp_utc") < F.lit(end_exclusive).cast("timestamp"))
+    train = series
+    if end_exclusive is not None:
+        train = series.filter(F.col("timestamp_utc") < F.lit(end_exclusive).cast("timestamp"))
     aggs = []
     for c in columns:
         aggs += [F.avg(c).alias(f"{c}_m"), F.stddev_pop(c).alias(f"{c}_s")]

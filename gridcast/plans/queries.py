@@ -924,15 +924,25 @@ def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return arima.forecast_models(_arima_windows(Inputs(spark, folder)), ARIMA_EXOG)
 
 
-def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """96-step forecasts from each daily test origin by the sequence model, trained on all
-    windows that end before the validation half-year, with the actual load where there is one."""
+def _sequence_model(inp: Inputs):
+    """Window blocks, scaling statistics and the selected coefficients of the sequence model."""
     from gridcast.operators import sequence as sq
-    inp = Inputs(spark, folder)
     z, stats = sq.scaled_filled(inp.processed.select("feeder_id", "timestamp_utc", "nd_mw", "temperature_mean"),
                                 TRAIN_END)
     blocks = inp.layer("sequence_blocks", lambda: sq.blocks(z))
-    p = sq.predict(blocks, sq.fit(blocks, slot_at(TRAIN_END)), slot_at(TEST_START)).join(stats, "feeder_id")
+    if "sequence" not in inp.models:
+        inp.models["sequence"] = sq.fit_selected(blocks, slot_at(TRAIN_END), slot_at(TEST_START))
+    return blocks, stats, inp.models["sequence"]
+
+
+def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """96-step forecasts from each daily test origin by the sequence model, trained on all
+    windows that end before the validation half-year and selected on those inside it, with the
+    actual load where there is one."""
+    from gridcast.operators import sequence as sq
+    inp = Inputs(spark, folder)
+    blocks, stats, coef = _sequence_model(inp)
+    p = sq.predict(blocks, coef, slot_at(TEST_START)).join(stats, "feeder_id")
     p = p.select("feeder_id", instant_of_slot(F.col("origin_slot")).alias("origin_time"), "step",
                  instant_of_slot(F.col("origin_slot") + F.col("step") - 1).alias("target_time"),
                  (F.col("z_pred") * F.col("nd_mw_s") + F.col("nd_mw_m")).alias("y_pred"))
@@ -942,6 +952,22 @@ def sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
         "feeder_id", "origin_time", "step", "target_time", "y_pred", "y_true")
 
 
+def sequence_forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the sequence model and of last week's values, per feeder, on the
+    same test origins and targets. The model reads up to and including the origin's own reading."""
+    from gridcast.operators import sequence as sq
+    inp = Inputs(spark, folder)
+    pairs = _backtest(inp).filter((F.col("model") == bl.LAST_WEEK) & F.col("forecast_horizon").between(1, 96)
+                                  & (F.col("origin_time") >= F.lit(TEST_START).cast("timestamp")))
+    blocks, stats, coef = _sequence_model(inp)
+    made = sq.predict(blocks, coef, slot_at(TEST_START) + 1, offset=1).join(stats, "feeder_id").select(
+        "feeder_id", instant_of_slot(F.col("origin_slot") - 1).alias("origin_time"),
+        F.col("step").alias("forecast_horizon"), (F.col("z_pred") * F.col("nd_mw_s") + F.col("nd_mw_m")).alias("made"))
+    return (pairs.join(made, ["feeder_id", "origin_time", "forecast_horizon"], "left").groupBy("feeder_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y_true") - F.col("made"))).alias("mae_sequence"),
+                 F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("mae_last_week")))
+
+
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Robust STL with a daily period over each feeder's last 60 interpolated days."""
     from gridcast.operators.decompose import decompose
