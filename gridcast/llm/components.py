@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node passes its smallest neighbour to its
     larger ones, then to its smaller ones. That ends in one star per component after about as
     many rounds as the logarithm of the longest path, and no step gathers a node's neighbours.
-    Each step is written to the shared folder.
+    Each step is written to the shared folder. All joins sort and merge: the tables grow with the
+    documents, so none is sent whole through the driver.
     """
     def lowest(pairs):
         return stored(pairs.groupBy("a").agg(F.min("b").alias("low")))
@@ -25,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = lowest(both)
-        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        larger = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         larger = stored(larger.distinct())
         low = lowest(larger)
-        smaller = larger.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = larger.join(low.hint("merge"), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(smaller.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

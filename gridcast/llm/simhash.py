@@ -93,7 +93,7 @@ def anchor_links(prints: DataFrame) -> DataFrame:
 
     at = prints.mapInArrow(spread, "anchor long, print long, first long")
     sizes = at.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(at.join(sizes, "anchor"))
+    shared = stored(at.join(sizes.hint("merge"), "anchor"))
 
     def compare(frames):
         for frame in frames:
@@ -124,7 +124,8 @@ def simhash_groups(docs: DataFrame, words: int = WORDS) -> DataFrame:
     Returns `doc_id`, `fingerprint` (16 hexadecimal digits) and `component_id`, the smallest
     doc_id reachable through links, itself included. Equal fingerprints are always linked, those
     of texts without words too. A null doc_id stays null and never names a component unless its
-    component has no other. Repeated rows stay. Other columns are ignored.
+    component has no other. Repeated rows stay. Other columns are ignored. Fingerprints and links
+    are joined by sorting, never broadcast: the driver's memory does not grow with the documents.
     """
     prepare_texts(docs.sparkSession)
 
@@ -135,7 +136,7 @@ def simhash_groups(docs: DataFrame, words: int = WORDS) -> DataFrame:
     found = stored(docs.select(F.col("doc_id").cast("long"), prints("text").alias("print")))
     distinct = stored(found.groupBy("print").agg(F.min("doc_id").alias("first")))
     components = connected_components(anchor_links(distinct.where("first is not null")))
-    named = distinct.join(components, distinct["first"] == components["node"], "left").select(
+    named = distinct.join(components.hint("merge"), distinct["first"] == components["node"], "left").select(
         "print", F.coalesce("component", "first").alias("component_id"))
-    return found.join(stored(named), "print").select(
+    return found.join(stored(named).hint("merge"), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

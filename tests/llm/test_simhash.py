@@ -51,3 +51,10 @@ def test_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "A B C D"), (None, "e f g h i")], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in simhash.simhash_groups(docs).collect()} == {(None, 3), (3, 3), (None, None)}
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
+
+
+def test_no_table_of_documents_is_broadcast(spark, texts, capsys):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    simhash.simhash_groups(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
