@@ -26,6 +26,12 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (3, b), (3, c), (None, d), (None, e)])
 
 
+def test_choosing_one_of_each_broadcasts_no_documents(spark, capsys):
+    corpus_pipeline.one_of_each(spark, documents(spark, [(1, "a b c d"), (2, "a b c d")]), None).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_without_ids(spark):
     passage = " ".join(f"p{i * i}" for i in range(60))
     rows = [(None, "first " + passage), (None, "second, longer " + passage), (None, "alone"), (5, passage + " end")]
