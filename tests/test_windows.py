@@ -35,3 +35,7 @@ def test_trailing_stats_equal_frames_over_all_rows(spark):
         assert list(a)[2:] == pytest.approx(list(b)[2:], abs=1e-9)
     assert got.filter("std_48 = 0").count() > 0
     assert sum(frame_parts(336)) < 30
+
+
+def test_steps_stay_small_enough_to_be_compiled():
+    assert max(frame_parts(48)) <= 4 and frame_parts(336) == [4, 4, 3, 7]
