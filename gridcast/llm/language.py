@@ -2,8 +2,9 @@
 
 The model is a multinomial logistic regression on TF-IDF weighted, hashed character 1- to
 3-grams. It is fitted by follow-the-regularised-leader (FTRL-proximal) with L1 and L2
-penalties, so most weights are exactly zero, and its probabilities are then calibrated with
-one temperature on labelled documents left out of the fit.
+penalties, so most weights are exactly zero. All labelled texts are dealt into groups, each group
+is fitted by a task of its own, and the model has the mean of their weights. Its probabilities are
+then calibrated with one temperature on all labelled texts left out of the fit.
 """
 
 from __future__ import annotations
@@ -22,7 +23,14 @@ from gridcast.llm.storage import stored
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 SLICE = 1_000_000
-HASHES = 1 << 31
+# Every group is shown so many texts of each language, or all it has; a language with fewer texts
+# has none to hold back from the fit.
+LEAST_TEXTS = 30
+# Weights are summed as whole multiples of 1 / WEIGHT_UNIT, which gives the same sum in any order.
+WEIGHT_UNIT = 1 << 30
+# Scores are counted in steps of 1 / SCORE_STEPS.
+SCORE_STEPS = 10_000
+TEMPERATURES = np.geomspace(0.05, 5, 60)
 # Lengths in characters at which the usual scores of learned languages are measured, and the
 # share of their texts that may score below what counts as sure.
 LENGTHS = (4, 16, 64, 256, 1024)
@@ -31,8 +39,7 @@ DOUBTFUL = 0.01
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """`fit_rows` bounds the labelled documents the weights are fitted on; document
-    frequencies always come from all labelled documents."""
+    """`fit_rows` is how many texts a task fits weights on; all labelled texts are fitted."""
 
     features: int = 1 << 14
     fit_rows: int = 3000
@@ -104,22 +111,6 @@ def fit_ftrl(rows, classes: int, s: LanguageSettings) -> np.ndarray:
     return weights(np.arange(s.features))
 
 
-def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the lowest log loss on held-back labelled documents."""
-    grid = np.geomspace(0.05, 5, 60)
-    loss = [-np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in grid]
-    return float(grid[int(np.argmin(loss))])
-
-
-def usual_scores(rows, weights: np.ndarray, temperature: float) -> dict[int, float]:
-    """For each length, the score that all but a few of the held-back texts cut to it reach.
-    rows: (slots, values, length)."""
-    scores: dict[int, list[float]] = {}
-    for slots, values, length in rows:
-        scores.setdefault(length, []).append(softmax(values @ weights[slots] / temperature).max())
-    return {n: float(np.quantile(scores[n], DOUBTFUL, method="lower")) for n in sorted(scores)}
-
-
 def document_frequencies(texts: DataFrame, features: int) -> tuple[np.ndarray, int]:
     """In how many of all `texts` each feature occurs, and how many texts there are. Each task
     sends one row per feature it saw, whatever the number of its documents."""
@@ -140,38 +131,99 @@ def document_frequencies(texts: DataFrame, features: int) -> tuple[np.ndarray, i
     return df, int(found[found.slot < 0].n.sum())
 
 
-def places_by_language(texts: dict[str, int], places: int) -> dict[str, int]:
-    """Divide `places` among languages with so many `texts`: evenly, and what a rare language
-    can't fill goes to the others. Each language gets one at least."""
-    out = {}
-    for i, (lang, n) in enumerate(sorted(texts.items(), key=lambda x: (x[1], x[0]))):
-        out[lang] = min(n, max(1, places // (len(texts) - i)))
-        places -= out[lang]
-    return out
+def with_roles(labelled: DataFrame, fit_rows: int) -> tuple[DataFrame, list[str], int]:
+    """Add to every row of `labelled(text, lang, hash)` whether its text is to `fit` the weights and
+    to `judge` them, and in how many groups it takes part. Also returns the languages and the number
+    of groups. Every third text is held back from the fit."""
+    texts = dict(labelled.groupBy("lang").agg(F.count_distinct("hash")).collect())
+    groups = -(-2 * sum(texts.values()) // (3 * fit_rows))
+    known = [(lang, n < LEAST_TEXTS, min(groups, -(-groups * LEAST_TEXTS // n))) for lang, n in texts.items()]
+    rare = labelled.sparkSession.createDataFrame(known, "lang string, rare boolean, times int")
+    held = F.pmod("hash", F.lit(3)) == 2
+    return (labelled.join(F.broadcast(rare), "lang").select("text", "lang", "hash", "times", (F.col("rare") | ~held).alias("fit"),
+                                                            (F.col("rare") | held).alias("judge")), sorted(texts), groups)
 
 
-def draw_texts(labelled: DataFrame, places: int) -> pd.DataFrame:
-    """Up to `places` different texts of `labelled(lang, hash)`, in the order of their hash.
-    Every third text of a language is `held` back from the fit."""
-    texts = stored(labelled.select("lang", "hash").distinct())
-    counts = dict(texts.groupBy("lang").count().collect())
-    share = places_by_language(counts, places)
-    # A little more than the share is drawn, so the exact cut can be made here.
-    below = [(lang, min(HASHES, int(HASHES * (1.2 * n + 20) / counts[lang]))) for lang, n in share.items()]
-    limits = labelled.sparkSession.createDataFrame(below, "lang string, below long")
-    drawn = (texts.withColumn("order", F.pmod("hash", F.lit(HASHES))).join(F.broadcast(limits), "lang")
-             .where("order < below").select("lang", "hash", "order").toPandas().sort_values(["order", "hash"]))
-    drawn = drawn[drawn.groupby("lang").cumcount() < drawn["lang"].map(share)].sort_values(["hash", "lang"])
-    return drawn[["lang", "hash"]].assign(held=drawn.groupby("lang").cumcount() % 3 == 2)
+def mean_weights(texts: DataFrame, languages: list[str], groups: int, idf: np.ndarray, s: LanguageSettings) -> np.ndarray:
+    """Fit each group of `texts(text, lang, hash, times)` by itself and average the weights."""
+    def without_copies(frames):
+        seen = set()
+        for frame in frames:
+            new = [key not in seen and not seen.add(key) for key in zip(frame["lang"], frame["hash"])]
+            yield frame[new]
+
+    def fit_group(frame):
+        # Copies from other tasks meet here.
+        frame = frame.drop_duplicates(["lang", "hash"]).sort_values(["hash", "lang"])
+        rows = [(*weigh(ngram_counts(text, s.features), idf), languages.index(lang)) for text, lang in zip(frame["text"], frame["lang"])]
+        weights = fit_ftrl(rows, len(languages), s)
+        slots, labels = np.nonzero(weights)
+        units = np.rint(weights[slots, labels] * WEIGHT_UNIT).astype("int64")
+        return pd.DataFrame({"slot": np.r_[-1, slots], "label": np.r_[0, labels], "units": np.r_[1, units]})
+
+    found = (texts.mapInPandas(without_copies, texts.schema)
+             .select("text", "lang", "hash", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("nth"))
+             .groupBy(F.pmod(F.shiftright("hash", 8) + F.col("nth"), F.lit(groups)).alias("group")).applyInPandas(fit_group, "slot int, label int, units long")
+             .groupBy("slot", "label").agg(F.sum("units").alias("units")).toPandas())
+    inside, fitted = found[found.slot >= 0], found[found.slot < 0].units.sum()
+    weights = np.zeros((s.features, len(languages)))
+    weights[inside.slot, inside.label] = inside.units / (WEIGHT_UNIT * fitted)
+    return weights
+
+
+def judged(texts: DataFrame, languages: list[str], weights: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """The scores of all languages for each different text of `texts(text, lang, hash)`, whole
+    (length 0) and cut to each of `LENGTHS`."""
+    def score(frames):
+        for frame in frames:
+            made = []
+            for text, lang, hash_ in zip(frame["text"], frame["lang"], frame["hash"]):
+                for n in (0, *LENGTHS):
+                    if not n or len(text) >= n and LETTER.search(text[:n]):
+                        slots, values = weigh(ngram_counts(text[:n or None], len(idf)), idf)
+                        made.append((languages.index(lang), hash_, n, values @ weights[slots]))
+            yield pd.DataFrame(made, columns=["label", "hash", "length", "scores"])
+
+    return stored(texts.select("text", "lang", "hash").mapInPandas(score, "label int, hash long, length int, scores array<double>")
+                  .dropDuplicates(["label", "hash", "length"]))
+
+
+def fit_temperature(scores: DataFrame) -> float:
+    """The temperature with the lowest log loss on whole texts; each language counts the same."""
+    def losses(frames):
+        for frame in frames:
+            for label, each in frame.groupby("label"):
+                values = np.stack(each["scores"])
+                loss = [-np.log(softmax(values / t)[:, label] + 1e-12).sum() for t in TEMPERATURES]
+                yield pd.DataFrame({"label": label, "at": range(len(loss)), "loss": loss, "n": len(each)})
+
+    found = (scores.where("length = 0").mapInPandas(losses, "label int, at int, loss double, n long")
+             .groupBy("label", "at").agg((F.sum("loss") / F.sum("n")).alias("loss")).toPandas())
+    return float(TEMPERATURES[found.groupby("at")["loss"].mean().idxmin()])
+
+
+def usual_scores(scores: DataFrame, temperature: float) -> dict[int, float]:
+    """For each length, the score that all but a few of the texts cut to it reach; each language
+    counts the same."""
+    def steps(frames):
+        for frame in frames:
+            if len(frame):
+                best = softmax(np.stack(frame["scores"]) / temperature).max(axis=1)
+                yield frame[["label", "length"]].assign(step=np.floor(best * SCORE_STEPS).astype(int))
+
+    found = (scores.where("length > 0").mapInPandas(steps, "label int, length int, step int")
+             .groupBy("length", "label", "step").count().toPandas().sort_values(["length", "step", "label"]))
+    share = found["count"] / found.groupby(["length", "label"])["count"].transform("sum")
+    below = share.groupby(found["length"]).cumsum() / share.groupby(found["length"]).transform("sum")
+    return {int(n): step / SCORE_STEPS for n, step in found[below > DOUBTFUL].groupby("length")["step"].first().items()}
 
 
 def train_language_model(labelled: DataFrame, settings: LanguageSettings | None = None) -> LanguageModel | None:
     """Fit on `labelled(text, lang)`. Rows without text, letters or language teach nothing.
 
-    The weights are fitted on at most `fit_rows` different texts, drawn by their hash in equal
-    parts for each language, so neither copies nor a frequent language displace others. A third of
-    them is held back to set the temperature and the scores that count as sure. Returns None if no
-    document is labelled.
+    All different texts are used: two thirds fit the weights, the others set the temperature and the
+    scores that count as sure. Copies count once, and a rare language is shown to every group, so
+    neither copies nor a frequent language displace others. Returns None if no document is labelled.
     """
     s = settings or LanguageSettings()
     prepare_texts(labelled.sparkSession)
@@ -181,33 +233,11 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings | None
     if not total:
         return None
     idf = np.log((1 + total) / (1 + df)) + 1
-
-    def vectors(frames):
-        for frame in frames:
-            # Length 0 stands for the whole text; held-back texts are also cut to each length.
-            made = [(*weigh(ngram_counts(text[:n or None], s.features), idf), lang, hash_, held, n)
-                    for text, lang, hash_, held in zip(frame["text"], frame["lang"], frame["hash"], frame["held"])
-                    for n in (0, *LENGTHS) if not n or held and len(text) >= n and LETTER.search(text[:n])]
-            yield pd.DataFrame([(m[0].astype(np.int32).tobytes(), m[1].astype(np.float32).tobytes(), *m[2:]) for m in made],
-                               columns=["slots", "values", "lang", "hash", "held", "length"])
-
-    drawn = labelled.sparkSession.createDataFrame(draw_texts(labelled, s.fit_rows), "lang string, hash long, held boolean")
-    sample = (labelled.join(F.broadcast(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
-              .mapInPandas(vectors, "slots binary, values binary, lang string, hash long, held boolean, length int")
-              .toPandas().sort_values(["hash", "lang", "length"]))
-    cut, sample = sample[sample["length"] > 0], sample[sample["length"] == 0]
-    languages = sorted(sample["lang"].unique())
-    labels = sample["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    rows = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), c)
-            for a, b, c in zip(sample["slots"], sample["values"], labels)]
-    fit = [r for r, held in zip(rows, sample["held"]) if not held]
-    weights = fit_ftrl(fit, len(languages), s)
-    held = [r for r, held in zip(rows, sample["held"]) if held] or rows
-    scores = np.array([values @ weights[slots] for slots, values, _ in held])
-    temperature = fit_temperature(scores, np.array([r[2] for r in held]))
-    least = usual_scores([(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32), n)
-                          for a, b, n in zip(cut["slots"], cut["values"], cut["length"])], weights, temperature)
-    return LanguageModel(languages, idf, weights, temperature, least)
+    texts, languages, groups = with_roles(labelled, s.fit_rows)
+    weights = mean_weights(texts.where("fit").drop("fit", "judge"), languages, groups, idf, s)
+    scores = judged(texts.where("judge"), languages, weights, idf)
+    temperature = fit_temperature(scores)
+    return LanguageModel(languages, idf, weights, temperature, usual_scores(scores, temperature))
 
 
 def is_sure(model: LanguageModel | None, text: Column, score: Column) -> Column:
